@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetkeep.functions.text import wrap_base64
+from fleetkeep.operators import accounts as acc
+from fleetkeep.operators import backups as bk
+from fleetkeep.operators import changes as ch
+from fleetkeep.operators import env
+from fleetkeep.operators import files as fs
+from fleetkeep.operators import logs as lg
 from fleetkeep.operators import settings as st
+from fleetkeep.plans import fleet
+from fleetkeep.plans import upgrades as up
 from fleetkeep.sources.tables import read_table
 
 
@@ -45,3 +54,159 @@ def setting_value_changes(spark, root):
 
 def setting_name_collisions(spark, root):
     return st.setting_name_collisions(_t(spark, root, "const_entries"))
+
+
+# --- configuration and start-up planning ----------------------------------
+
+def resolve_env_settings(spark, root):
+    return env.resolve_settings(_t(spark, root, "env_settings"))
+
+
+def check_required_settings(spark, root, required=env.REQUIRED_SETTINGS):
+    return env.check_required(_t(spark, root, "deployments"), resolve_env_settings(spark, root), required)
+
+
+def parse_env_flags(spark, root):
+    return up.parse_env_flags(_t(spark, root, "deployments"))
+
+
+def compare_app_versions(spark, root):
+    return up.compare_app_versions(_t(spark, root, "deployments"), installed_versions(spark, root))
+
+
+def plan_upgrades(spark, root):
+    return up.plan_upgrades(_t(spark, root, "deployments"), installed_versions(spark, root))
+
+
+def action_summary(spark, root):
+    return up.action_summary(plan_upgrades(spark, root), _t(spark, root, "deployments"))
+
+
+def dump_file_names(spark, root, day="2026-12-31"):
+    return up.dump_file_names(plan_upgrades(spark, root), resolve_env_settings(spark, root), day)
+
+
+def upgrade_path_iterative(spark, root):
+    return up.upgrade_path(plan_upgrades(spark, root))
+
+
+# --- table changes -----------------------------------------------------------
+
+def delete_settings_by_name(spark, root, names=ch.RESEED_DELETED_NAMES):
+    return ch.delete_by_names(_t(spark, root, "const_entries"), names)
+
+
+def stamp_installed_version(spark, root):
+    return ch.stamp_installed_version(_t(spark, root, "const_entries"), _t(spark, root, "deployments"))
+
+
+def detach_closed_companies(spark, root):
+    return ch.detach_closed_companies(_t(spark, root, "adherents"), _t(spark, root, "thirdparties"))
+
+
+def orphan_member_links(spark, root):
+    return ch.orphan_member_links(_t(spark, root, "adherents"), _t(spark, root, "thirdparties"))
+
+
+# --- accounts and identities -----------------------------------------------------
+
+def legacy_account_digests(spark, root, candidates=acc.WEAK_PASSWORDS):
+    return acc.legacy_account_digests(_t(spark, root, "user_accounts"), candidates)
+
+
+def fingerprint_instances(spark, root):
+    return acc.fingerprint_instances(_t(spark, root, "deployments"))
+
+
+def admin_accounts_seed(spark, root):
+    return acc.admin_accounts_seed(_t(spark, root, "user_accounts"), plan_upgrades(spark, root),
+                                   resolve_env_settings(spark, root))
+
+
+# --- backups listing -------------------------------------------------------------
+
+def catalog_backup_names(spark, root):
+    return bk.catalog_backup_names(_t(spark, root, "backup_objects"))
+
+
+def latest_backup_per_instance(spark, root):
+    return bk.latest_backup(_t(spark, root, "backup_objects"), _t(spark, root, "deployments"))
+
+
+def backup_retention_report(spark, root, as_of=bk.DEFAULT_AS_OF):
+    return bk.backup_retention_report(_t(spark, root, "backup_objects"), as_of)
+
+
+def stale_backup_instances(spark, root, as_of=bk.DEFAULT_AS_OF, max_age_days=8):
+    return bk.stale_backup_instances(_t(spark, root, "deployments"), _t(spark, root, "backup_objects"),
+                                     as_of, max_age_days)
+
+
+def approx_backup_size_quantiles(spark, root):
+    return bk.approx_backup_size_quantiles(_t(spark, root, "backup_objects"))
+
+
+# --- file stores -------------------------------------------------------------------
+
+def latest_file_versions(spark, root):
+    return fs.latest_file_versions(_t(spark, root, "file_store"))
+
+
+def verify_file_checksums(spark, root):
+    return fs.verify_checksums(_t(spark, root, "file_store"), _t(spark, root, "file_digests"))
+
+
+def file_changes_since_backup(spark, root):
+    return fs.file_changes_since_backup(verify_file_checksums(spark, root))
+
+
+def checksum_file_manifest(spark, root):
+    return fs.checksum_manifest(_t(spark, root, "file_store"))
+
+
+def file_store_usage(spark, root):
+    return fs.file_store_usage(_t(spark, root, "file_store"))
+
+
+def duplicate_file_contents(spark, root):
+    return fs.duplicate_file_contents(_t(spark, root, "file_store"))
+
+
+def approx_distinct_paths(spark, root):
+    return fs.approx_distinct_paths(_t(spark, root, "file_store"))
+
+
+def module_versions(spark, root):
+    return fs.module_versions(_t(spark, root, "file_store"))
+
+
+def module_package_names(spark, root):
+    return fs.module_package_names(module_versions(spark, root))
+
+
+def select_files_by_rules(spark, root):
+    return fs.select_by_rules(_t(spark, root, "file_store"), _t(spark, root, "package_rules"))
+
+
+def encode_archive_text(spark, root):
+    return _t(spark, root, "file_store").select("file_id", wrap_base64("content").alias("text"))
+
+
+# --- upgrade logs ------------------------------------------------------------------
+
+def clean_migration_logs(spark, root):
+    return lg.clean_migration_logs(_t(spark, root, "migration_logs"))
+
+
+def migration_log_errors(spark, root):
+    return lg.migration_log_errors(_t(spark, root, "migration_logs"))
+
+
+# --- fleet overview ----------------------------------------------------------------
+
+def fleet_status_report(spark, root):
+    return fleet.fleet_status_report(
+        plan_upgrades(spark, root),
+        bk.newest_archive(_t(spark, root, "backup_objects")),
+        verify_file_checksums(spark, root),
+        check_required_settings(spark, root))
