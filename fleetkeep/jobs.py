@@ -8,6 +8,7 @@ collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetkeep.functions.text import wrap_base64
 from fleetkeep.operators import accounts as acc
@@ -18,7 +19,11 @@ from fleetkeep.operators import files as fs
 from fleetkeep.operators import logs as lg
 from fleetkeep.operators import settings as st
 from fleetkeep.plans import fleet
+from fleetkeep.plans import migrate as mig
 from fleetkeep.plans import upgrades as up
+from fleetkeep.session import fresh_folder
+from fleetkeep.sources import dumps
+from fleetkeep.sources import snapshots as snaps
 from fleetkeep.sources.tables import read_table
 
 
@@ -210,3 +215,98 @@ def fleet_status_report(spark, root):
         bk.newest_archive(_t(spark, root, "backup_objects")),
         verify_file_checksums(spark, root),
         check_required_settings(spark, root))
+
+
+# --- dumps -----------------------------------------------------------------------------
+
+def load_dump_tables(spark, root, table="llx_item"):
+    return dumps.load_dump_tables(_t(spark, root, "dump_lines"), table)
+
+
+def dump_rejects(spark, root):
+    return dumps.dump_rejects(_t(spark, root, "dump_lines"))
+
+
+def dump_table_row_counts(spark, root):
+    return dumps.dump_table_row_counts(_t(spark, root, "dump_lines"))
+
+
+def strip_dump_comments(spark, root):
+    return dumps.strip_dump_comments(_t(spark, root, "dump_lines"))
+
+
+def load_seed_folder(spark, root, table="llx_item"):
+    rows, _rejects, _skipped = dumps.load_seed_folder(_t(spark, root, "dump_lines"), table)
+    return rows
+
+
+def write_table_dump(spark, root, tables=("const_entries", "user_accounts"), compression="gzip",
+                     out=None):
+    """Dump tables as SQL text, read the text back and report whether each table survived exactly."""
+    out = out or fresh_folder(spark, "dumps")
+    results = []
+    for name in tables:
+        df = _t(spark, root, name)
+        dumps.write_dump(df, name, f"{out}/{name}", compression)
+        back = dumps.read_dump_folder(spark, f"{out}/{name}", name, df.schema)
+        rows = back.count()
+        equal = rows == df.count() and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+        results.append((name, rows, equal))
+    return spark.createDataFrame(results, "table_name string, rows bigint, equal boolean")
+
+
+# --- snapshots and migration ----------------------------------------------------------------
+
+SNAPSHOT_TABLES = ("const_entries", "user_accounts", "thirdparties", "adherents")
+
+
+def snapshot_tables(spark, root, database="erp", version="21.0.4", day="2026-12-31", out=None):
+    tables = {name: _t(spark, root, name) for name in SNAPSHOT_TABLES}
+    return snaps.snapshot_tables(tables, out or fresh_folder(spark, "snapshots"), database, version, day)
+
+
+# Per deployment: settings, accounts, companies and members in one snapshot, joined by SQL.
+SNAPSHOT_OVERVIEW_SQL = """
+SELECT s.instance_id, s.settings, coalesce(u.accounts, 0) AS accounts,
+       coalesce(t.companies, 0) AS companies, coalesce(m.members, 0) AS members
+FROM (SELECT instance_id, count(*) AS settings FROM const_entries GROUP BY instance_id) s
+LEFT JOIN (SELECT instance_id, count(*) AS accounts FROM user_accounts GROUP BY instance_id) u
+  ON u.instance_id = s.instance_id
+LEFT JOIN (SELECT instance_id, count(*) AS companies FROM thirdparties GROUP BY instance_id) t
+  ON t.instance_id = s.instance_id
+LEFT JOIN (SELECT instance_id, count(*) AS members FROM adherents GROUP BY instance_id) m
+  ON m.instance_id = s.instance_id
+"""
+
+
+def query_snapshot_sql(spark, root, sql=SNAPSHOT_OVERVIEW_SQL):
+    """Snapshot the deployment tables, then run SQL over the stored snapshot."""
+    out = fresh_folder(spark, "snapshots")
+    manifest = snapshot_tables(spark, root, out=out)
+    name = manifest.select("snapshot").first()[0]
+    return snaps.query_snapshot(spark, f"{out}/{name}", sql)
+
+
+def _migration_input(spark, root):
+    plan = plan_upgrades(spark, root)
+    versions = (plan.where(F.col("action") == "migrate")
+                .select("instance_id", F.col("installed_version").alias("from_version"), "target_version"))
+    tables = {"const_entries": _t(spark, root, "const_entries"), "user_accounts": _t(spark, root, "user_accounts")}
+    return tables, versions
+
+
+def migrate_tables(spark, root, fail_step=None):
+    """Migrate every deployment planned for migration; ``fail_step`` rehearses a rollback."""
+    tables, versions = _migration_input(spark, root)
+    steps = list(mig.STANDARD_STEPS)
+    if fail_step:
+        steps[fail_step - 1] = mig.failing_step
+    _after, log = mig.migrate_tables(tables, steps, versions, fresh_folder(spark, "migrations"))
+    return log
+
+
+def snapshot_diff(spark, root):
+    """What a successful migration changed, table by table."""
+    tables, versions = _migration_input(spark, root)
+    after, _log = mig.migrate_tables(tables, mig.STANDARD_STEPS, versions, fresh_folder(spark, "migrations"))
+    return snaps.snapshot_diff(tables, after)
