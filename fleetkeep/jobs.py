@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetkeep.functions import crypto
+from fleetkeep.functions.digests import content_sha256
 from fleetkeep.functions.text import wrap_base64
 from fleetkeep.operators import accounts as acc
 from fleetkeep.operators import backups as bk
@@ -18,10 +20,12 @@ from fleetkeep.operators import env
 from fleetkeep.operators import files as fs
 from fleetkeep.operators import logs as lg
 from fleetkeep.operators import settings as st
+from fleetkeep.plans import backup as bkp
 from fleetkeep.plans import fleet
 from fleetkeep.plans import migrate as mig
 from fleetkeep.plans import upgrades as up
 from fleetkeep.session import fresh_folder
+from fleetkeep.sources import archives as arc
 from fleetkeep.sources import dumps
 from fleetkeep.sources import snapshots as snaps
 from fleetkeep.sources.tables import read_table
@@ -310,3 +314,46 @@ def snapshot_diff(spark, root):
     tables, versions = _migration_input(spark, root)
     after, _log = mig.migrate_tables(tables, mig.STANDARD_STEPS, versions, fresh_folder(spark, "migrations"))
     return snaps.snapshot_diff(tables, after)
+
+
+# --- crypto, archives and backups ---------------------------------------------------------
+
+def encrypt_file_payloads(spark, root, passphrase):
+    """Seal every stored file in an OpenSSL-compatible envelope (PBKDF2 keys, random salts)."""
+    files = _t(spark, root, "file_store").select("file_id", "content")
+    sealed = crypto.encrypt_column(files, "content", passphrase, "pbkdf2", out="envelope", as_base64=True)
+    return sealed.select("file_id", "envelope", content_sha256("content").alias("sha256"))
+
+
+def decrypt_payloads(envelopes: DataFrame, passphrase: str, kdf: str = "pbkdf2") -> DataFrame:
+    """(file_id, content, ok) from (file_id, envelope as base64 text)."""
+    opened = crypto.decrypt_column(envelopes, "envelope", passphrase, kdf, out="content", from_base64=True)
+    return opened.select("file_id", "content", F.col("content").isNotNull().alias("ok"))
+
+
+def pack_file_archives(spark, root, fmt="tar.xz", shard_bytes=arc.DEFAULT_SHARD_BYTES, out=None):
+    """Pack every deployment's current files into archive shards; returns the member listing.
+
+    The archives are stored as (instance_id, archive, shard, content) under ``out``.
+    """
+    out = out or fresh_folder(spark, "archives")
+    members = (fs.current_file_contents(_t(spark, root, "file_store"))
+               .select("instance_id", F.col("path").alias("member"), "content",
+                       F.octet_length("content").cast("bigint").alias("length"), "modified_at"))
+    name = F.format_string(f"files-%d.{fmt}", F.col("instance_id"))
+    archives, listing = arc.pack_archives(members, ["instance_id"], name, fmt, shard_bytes)
+    shard_name = F.concat(F.regexp_replace("archive", r"\.(tar\.xz|tar\.gz|zip)\z", ""),
+                          F.format_string(".part%05d.", F.col("shard")), F.lit(fmt))
+    archives.withColumn("archive", shard_name).write.mode("errorifexists").parquet(f"{out}/archives")
+    return listing.select("instance_id", shard_name.alias("archive"), "member", "length")
+
+
+BACKUP_TABLES = ("const_entries", "user_accounts")
+
+
+def nightly_backup(spark, root, day="2026-12-31", passphrase=None, out=None):
+    """Back up every deployment: table dumps and current files, checksummed, optionally sealed."""
+    out = out or fresh_folder(spark, "backups")
+    tables = {name: _t(spark, root, name) for name in BACKUP_TABLES}
+    manifest = bkp.nightly_backup(tables, _t(spark, root, "file_store"), out, day, passphrase)
+    return manifest.select("instance_id", "archive", "member", "sha256")
