@@ -27,7 +27,10 @@ VERSION_DECLARATION = r"\$this->version\s*=\s*'([0-9.]+)'"
 JUNK_NAME = r"(^|/)(\.DS_Store|[^/]*~)\z"
 
 
-def _byte_length() -> F.Column:
+def _byte_length(files: DataFrame) -> F.Column:
+    """Stored length, recomputed from the content where it is missing."""
+    if "length" not in files.columns:
+        return F.octet_length("content").cast("bigint")
     return F.coalesce(F.col("length"), F.octet_length("content")).cast("bigint")
 
 
@@ -37,7 +40,7 @@ def current_files(files: DataFrame, *extra) -> DataFrame:
     A partial aggregate on the max of (modified_at, file_id, ...) per path:
     each task keeps one candidate per path before the shuffle.
     """
-    carried = [F.col("modified_at"), F.col("file_id"), _byte_length().alias("length"), *extra]
+    carried = [F.col("modified_at"), F.col("file_id"), _byte_length(files).alias("length"), *extra]
     latest = F.max(F.struct(*carried)).alias("v")
     return files.groupBy(*KEY).agg(latest).select(*KEY, "v.*")
 

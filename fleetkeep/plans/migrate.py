@@ -10,6 +10,7 @@ snapshot's tables become the result again and later steps never run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,18 @@ def _materialize(tables: Tables, folder: str) -> Tables:
     return out
 
 
-def migrate_tables(tables: Tables, steps: list[Step], versions: DataFrame, root: str,
+def migrate_tables(tables: Tables, steps: list[Step], versions: DataFrame, root: str | None = None,
                    database: str = "erp", version: str = "premigration",
                    day: str = "1970-01-01") -> tuple[Tables, DataFrame]:
     """Run ``steps`` over ``tables`` behind a snapshot; returns (committed tables, step log).
 
-    The log has one row per (instance_id, step) of the deployments in
-    ``versions``: ``ok``, ``failed`` or ``not_run``.
+    The snapshot and each step's output are written to a new folder under
+    ``root`` (the session's shared folder when not given).  The log has one
+    row per (instance_id, step) of the deployments in ``versions``: ``ok``,
+    ``failed`` or ``not_run``.
     """
     spark: SparkSession = versions.sparkSession
-    run = fresh_folder(spark, "migration")
+    run = f"{root.rstrip('/')}/migration-{uuid.uuid4().hex}" if root else fresh_folder(spark, "migration")
     snapshot_root = f"{run}/snapshot"
     snapshots.snapshot_tables(tables, snapshot_root, database, version, day)
     snapshot_path = f"{snapshot_root}/{snapshots.snapshot_name(database, version, day)}"
