@@ -200,20 +200,62 @@ def parse_rules(rules: DataFrame) -> DataFrame:
     quoted = F.regexp_replace(pattern, r"([\\^$.|?+()\[\]{}*])", r"\\$1")
     as_glob = F.regexp_replace(quoted, r"\\\*", "[^/]*")
     regex = F.concat(F.lit("(?s)^"), F.when(exclude, as_glob).otherwise(quoted), F.lit(r"(/.*)?\z"))
-    return usable.select("package", "line_no", (~exclude).alias("include"), regex.alias("regex"))
+    return usable.select("package", "line_no", (~exclude).alias("include"), regex.alias("regex"),
+                         pattern.alias("pattern"))
 
 
-def select_by_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
+# Above this many rules the rule table is not broadcast; rules are then matched
+# through an equi-join on path prefixes instead (see ``_match_by_prefix``).
+MAX_BROADCAST_RULES = 10_000
+
+
+def _match_by_prefix(paths: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Exact rule matches without broadcasting the rules.
+
+    A rule matches a path when it matches the path or one of its ancestor
+    folders.  An include names that prefix literally; a glob's ``*`` never
+    crosses ``/``, so it can only match the prefix with as many components as
+    the glob.  Each path is expanded into its prefixes (one row per level,
+    twice), keyed by (depth, first component) and by (depth, ""), and joined to
+    the rules on the same keys: includes on the whole prefix, globs on their
+    depth and literal first component ("" when it holds a wildcard).  The
+    regex check then confirms each candidate pair.
+    """
+    parts = F.split("path", "/", -1)
+    levels = paths.select(*KEY, F.posexplode(parts).alias("_i", "_c")).select(
+        *KEY, (F.col("_i") + 1).alias("depth"),
+        F.array_join(F.slice(parts, 1, F.col("_i") + 1), "/").alias("prefix"),
+        parts[0].alias("head"))
+    includes = parsed.where("include").select("package", "line_no", "include", "regex",
+                                              F.col("pattern").alias("prefix"))
+    by_literal = levels.join(includes, "prefix")
+    gparts = F.split("pattern", "/", -1)
+    globs = parsed.where(~F.col("include")).select(
+        "package", "line_no", "include", "regex", F.size(gparts).alias("depth"),
+        F.when(gparts[0].contains("*"), F.lit("")).otherwise(gparts[0]).alias("head"))
+    level_keys = levels.select(*KEY, "depth", "head").unionByName(
+        levels.select(*KEY, "depth", F.lit("").alias("head")))
+    by_glob = level_keys.join(globs, ["depth", "head"]).where(F.expr("regexp_like(path, regex)"))
+    cols = [*KEY, "package", "line_no", "include"]
+    return by_literal.select(*cols).unionByName(by_glob.select(*cols))
+
+
+def select_by_rules(files: DataFrame, rules: DataFrame,
+                    max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Files each package contains: the last matching rule decides, no match excludes, junk is dropped.
 
-    Packaging rules are a small configuration table, broadcast to every task;
-    each (instance_id, path) is matched against them where it lies, and the
-    last matching rule is kept per (package, instance_id, path) without another
-    shuffle since the distinct step already partitioned by (instance_id, path).
+    Packaging rules are a small configuration table: up to
+    ``max_broadcast_rules`` of them are broadcast to every task and each
+    (instance_id, path) is matched against them where it lies.  A larger rule
+    table is matched by a shuffled equi-join on path prefixes instead.  The
+    last matching rule is kept per (package, instance_id, path).
     """
-    parsed = F.broadcast(parse_rules(rules))
+    parsed = parse_rules(rules)
     paths = files.select(*KEY).distinct()
-    matched = paths.join(parsed, F.expr("regexp_like(path, regex)"))
+    if rules.count() <= max_broadcast_rules:
+        matched = paths.join(F.broadcast(parsed), F.expr("regexp_like(path, regex)"))
+    else:
+        matched = _match_by_prefix(paths, parsed)
     decided = (matched.groupBy("package", *KEY)
                .agg(F.max(F.struct("line_no", "include")).alias("last"))
                .where(F.col("last.include")))
