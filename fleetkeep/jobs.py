@@ -244,6 +244,23 @@ def load_seed_folder(spark, root, table="llx_item"):
     return rows
 
 
+def _multiset_difference(original: DataFrame, copy: DataFrame) -> tuple[int, int]:
+    """(rows of ``copy``, distinct rows whose multiplicity differs between the two) in one pass.
+
+    Both sides are tagged +1 / -1, unioned and grouped by every column (NULLs
+    group together), so the copy is parsed once and partial sums are combined
+    map-side; only the two totals reach the driver.
+    """
+    cols = original.columns
+    tagged = (original.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(copy.select(*cols, F.lit(-1).alias("_side"))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_side").alias("_net"),
+                                        F.count(F.when(F.col("_side") < 0, 1)).alias("_copies"))
+    total = per_row.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+                        F.count(F.when(F.col("_net") != 0, 1)).alias("differing")).first()
+    return int(total["rows"]), int(total["differing"])
+
+
 def write_table_dump(spark, root, tables=("const_entries", "user_accounts"), compression="gzip",
                      out=None):
     """Dump tables as SQL text, read the text back and report whether each table survived exactly."""
@@ -253,9 +270,8 @@ def write_table_dump(spark, root, tables=("const_entries", "user_accounts"), com
         df = _t(spark, root, name)
         dumps.write_dump(df, name, f"{out}/{name}", compression)
         back = dumps.read_dump_folder(spark, f"{out}/{name}", name, df.schema)
-        rows = back.count()
-        equal = rows == df.count() and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
-        results.append((name, rows, equal))
+        rows, differing = _multiset_difference(df, back)
+        results.append((name, rows, differing == 0))
     return spark.createDataFrame(results, "table_name string, rows bigint, equal boolean")
 
 
