@@ -62,20 +62,36 @@ def dedupe_settings(settings: DataFrame) -> DataFrame:
     return settings.dropDuplicates()
 
 
-def setting_value_changes(settings: DataFrame) -> DataFrame:
+# A setting's history is cut into buckets of this many seconds of ``tms``, so
+# one setting changed very often still spreads over many tasks.
+DEFAULT_HISTORY_BUCKET_SECONDS = 86_400
+
+
+def setting_value_changes(settings: DataFrame, bucket_seconds: int = DEFAULT_HISTORY_BUCKET_SECONDS) -> DataFrame:
     """Rows where a setting's value differs from its previous row in time order (first row included).
 
     Settings are grouped by (instance_id, entity, name) and ordered by (tms,
-    rowid).  A setting's history is small, but one deployment may own many
-    settings, so the window's partition key includes the name to spread a hot
-    deployment over many tasks.
+    rowid).  The previous row is found inside time buckets of the history,
+    each its own window partition; the first row of a bucket takes the last
+    row of the setting's preceding bucket, found from a one-row-per-bucket
+    aggregate.  So neither a hot deployment nor one setting with a very long
+    history is sorted by a single task.
     """
-    w = Window.partitionBy("instance_id", "entity", "name").orderBy("tms", "rowid")
-    prev = F.lag("value").over(w)
-    first = F.row_number().over(w) == 1
-    return (settings.dropDuplicates()
-            .select("rowid", "instance_id", "entity", "name", "tms", "value",
-                    prev.alias("previous_value"), first.alias("_first"))
+    key = ["instance_id", "entity", "name"]
+    rows = settings.dropDuplicates().select("rowid", *key, "tms", "value").withColumn(
+        "_bucket", F.floor(F.unix_micros("tms") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    w = Window.partitionBy(*key, "_bucket").orderBy("tms", "rowid")
+    ranked = rows.withColumn("_prev", F.lag("value").over(w)).withColumn("_rn", F.row_number().over(w))
+    last = ranked.groupBy(*key, "_bucket").agg(F.max(F.struct("tms", "rowid", "value")).alias("_last"))
+    before = last.select(*key, "_bucket", F.lag("_last").over(
+        Window.partitionBy(*key).orderBy("_bucket")).alias("_before"))
+    firsts = (ranked.where(F.col("_rn") == 1).join(before, [*key, "_bucket"], "left")
+              .select("rowid", *key, "tms", "value", F.col("_before.value").alias("previous_value"),
+                      F.col("_before").isNull().alias("_first")))
+    rest = ranked.where(F.col("_rn") > 1).select("rowid", *key, "tms", "value",
+                                                 F.col("_prev").alias("previous_value"),
+                                                 F.lit(False).alias("_first"))
+    return (firsts.unionByName(rest)
             .where(F.col("_first") | ~F.col("value").eqNullSafe(F.col("previous_value")))
             .drop("_first"))
 

@@ -74,3 +74,27 @@ def test_installed_versions_pre_aggregates(spark, sf001):
     plan = jobs.installed_versions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 10 ** 9])
+def test_value_changes_do_not_depend_on_history_buckets(spark, request, root_name, bucket_seconds):
+    from fleetkeep.operators import settings as st
+    root = request.getfixturevalue(root_name)
+    settings = spark.read.parquet(f"{root}/const_entries.parquet")
+    actual = rows_of_spark(st.setting_value_changes(settings, bucket_seconds))
+    assert_same_rows(actual, rows_of_duck(duck(root), sql.SETTING_VALUE_CHANGES_SQL))
+
+
+def test_value_changes_cross_bucket_edges(spark):
+    import datetime as dt
+    from fleetkeep.operators import settings as st
+    t = dt.datetime(2025, 1, 1)
+    # Made-up history of one setting: equal values across a bucket edge, a NULL, a gap of empty buckets.
+    rows = [(1, t, "a"), (2, t + dt.timedelta(seconds=59), "a"), (3, t + dt.timedelta(seconds=61), "a"),
+            (4, t + dt.timedelta(seconds=130), None), (5, t + dt.timedelta(seconds=900), None),
+            (6, t + dt.timedelta(seconds=901), "b"), (7, t + dt.timedelta(seconds=901), "b")]
+    df = spark.createDataFrame([(r, 9, 0, "S", ts, v) for r, ts, v in rows],
+                               "rowid long, instance_id long, entity int, name string, tms timestamp, value string")
+    got = sorted((r.rowid, r.previous_value) for r in st.setting_value_changes(df, 60).collect())
+    assert got == [(1, None), (4, "a"), (6, None)]
