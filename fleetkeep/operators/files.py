@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,18 +97,29 @@ def _group_digest_stream(batches):
 
     Each instance's manifest text (``path sha256\\n`` per file) is fed to the
     hash incrementally, so memory stays constant however many files it has.
+    Within an Arrow batch the lines are joined by Arrow and each instance's run
+    of lines is hashed straight from the joined string buffer.
     """
     current, digest = None, None
     for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        lines = pc.binary_join_element_wise(batch.column(1), batch.column(2), " ")
+        lines = pc.binary_join_element_wise(lines, pa.scalar(""), "\n").cast(pa.large_string())
+        offsets = np.frombuffer(lines.buffers()[1], dtype=np.int64)[lines.offset:lines.offset + len(lines) + 1]
+        data = memoryview(lines.buffers()[2]) if lines.buffers()[2] is not None else memoryview(b"")
+        starts = np.concatenate(([0], np.flatnonzero(ids[1:] != ids[:-1]) + 1))
+        ends = np.append(starts[1:], len(ids))
         done_ids, done_digests = [], []
-        for iid, path, sha in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                  batch.column(2).to_pylist()):
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            iid = int(ids[lo])
             if iid != current:
                 if current is not None:
                     done_ids.append(current)
                     done_digests.append(digest.hexdigest())
                 current, digest = iid, hashlib.sha256()
-            digest.update(f"{path} {sha}\n".encode("utf-8"))
+            digest.update(data[offsets[lo]:offsets[hi]])
         if done_ids:
             yield pa.RecordBatch.from_arrays([pa.array(done_ids, pa.int64()), pa.array(done_digests)],
                                              names=["instance_id", "group_digest"])
