@@ -335,7 +335,11 @@ def snapshot_diff(spark, root):
 # --- crypto, archives and backups ---------------------------------------------------------
 
 def encrypt_file_payloads(spark, root, passphrase):
-    """Seal every stored file in an OpenSSL-compatible envelope (PBKDF2 keys, random salts)."""
+    """Seal every stored file in an OpenSSL-compatible envelope (PBKDF2 keys, random salts).
+
+    Runs of up to ``crypto.DEFAULT_ROWS_PER_SALT`` files share one salt, so the
+    100,000-round derivation runs once per run of files rather than per file.
+    """
     files = _t(spark, root, "file_store").select("file_id", "content")
     sealed = crypto.encrypt_column(files, "content", passphrase, "pbkdf2", out="envelope", as_base64=True)
     return sealed.select("file_id", "envelope", content_sha256("content").alias("sha256"))
