@@ -3,13 +3,13 @@
 Candidates come from signature bands.  Documents with the same set of shingles are
 one node.  Nodes joined by any band form a cluster, and clusters are cut into blocks
 of bounded size; within a block every two sets are compared in full.  Where a cluster
-has several blocks, the documents outside the largest group of a band are compared
-with all others of that band, again block by block, so no link is lost and no task
-holds a whole cluster.
+has several blocks, the documents outside its largest group are then compared with the
+rest, again block by block, so no link is lost and no task holds a whole cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,7 +22,7 @@ from fleetkeep.llm.components import components
 from fleetkeep.llm.words import LOWER_WORDS, mix64, shingles, split_words
 from fleetkeep.session import shared_root
 
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 1024
 _COLUMNS = 4096
 
 MARKS = "struct<n_shingles: bigint, low: bigint, high: bigint>"
@@ -150,21 +150,29 @@ def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks).cast("int")
 
 
-def _across_blocks(members: DataFrame, bands: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Links between blocks of one cluster: ``members`` has ``id`` and ``shingles``, ``found`` the links so far."""
-    groups = components(found)
-    rows = (members.select("id").join(bands, "id").join(groups, "id", "left")
-            .select("band", "id", F.coalesce("component", "id").alias("component")))
-    counts = rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    bands = (counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
-             .where("groups > 1").select("band", F.col("main.component").alias("main"), _blocks(F.col("n") - F.col("main.n")).alias("lefts"), _blocks(F.col("n")).alias("rights")))
-    rows = rows.join(bands, "band")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    queries = (rows.where("component != main").withColumn("i", _dealt(F.col("lefts")))
-               .select("band", "id", "i", every(F.col("rights")).alias("j"), F.lit(True).alias("query")))
-    others = (rows.withColumn("j", _dealt(F.col("rights")))
-              .select("band", "id", every(F.col("lefts")).alias("i"), "j", F.lit(False).alias("query")))
-    return _link_blocks(queries.unionByName(others).join(members, "id"), ["band", "i", "j"], percent)
+def _across_blocks(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links between the blocks of one cluster, given those ``found`` inside them.
+
+    Most of a cluster is one group by now; only the documents outside it are compared
+    with the rest.  Sets are first sorted into classes by size, as linked ones differ
+    by one class at most.
+    """
+    size = F.floor(F.log(F.length("shingles") / 8.0) / math.log(100 / percent) + 1e-9)
+    rows = (members.join(components(found).withColumnRenamed("component", "group"), "id", "left")
+            .select("id", "component", F.coalesce("group", "id").alias("group"), size.alias("size"), "shingles"))
+    main = (rows.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("component").agg(F.max(F.struct("n", "group"))["group"].alias("main")))
+    outside = (rows.join(main, "component").where("group != main")
+               .withColumn("size", F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1))))
+    key = ["component", "size"]
+    blocks = (rows.groupBy(key).agg(_blocks(F.count(F.lit(1))).alias("rights"))
+              .join(outside.groupBy(key).agg(_blocks(F.count(F.lit(1))).alias("lefts")), key))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    queries = (outside.join(blocks, key).withColumn("i", _dealt(F.col("lefts")))
+               .select(*key, "i", every("rights").alias("j"), "id", "shingles", F.lit(True).alias("query")))
+    others = (rows.join(blocks, key).withColumn("j", _dealt(F.col("rights")))
+              .select(*key, every("lefts").alias("i"), "j", "id", "shingles", F.lit(False).alias("query")))
+    return _link_blocks(queries.unionByName(others), [*key, "i", "j"], percent)
 
 
 def link_documents(docs: DataFrame, marks: DataFrame, n_words: int, percent: int) -> DataFrame:
@@ -186,13 +194,13 @@ def link_documents(docs: DataFrame, marks: DataFrame, n_words: int, percent: int
     sizes = clusters.groupBy("component").agg(_blocks(F.count(F.lit(1))).alias("blocks"))
     members = clusters.join(sizes, "component").withColumn("part", _dealt(F.col("blocks")))
     sets = (docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
-            .select("id", "component", "part", F.lit(False).alias("query"), shingle_sets(F.col("text"), n_words).alias("shingles")))
+            .select("id", "component", "part", "blocks", F.lit(False).alias("query"), shingle_sets(F.col("text"), n_words).alias("shingles"))
+            .checkpoint())
     links = _link_blocks(sets, ["component", "part"], percent).checkpoint()
-    wide = members.where("blocks > 1").select("id").checkpoint()
+    wide = sets.where("blocks > 1")
     if not wide.isEmpty():
-        whole = (docs.select(F.col("doc_id").alias("id"), "text").join(wide, "id")
-                 .select("id", shingle_sets(F.col("text"), n_words).alias("shingles")).checkpoint())
-        links = links.unionByName(_across_blocks(whole, bands, links.join(wide.withColumnRenamed("id", "a"), "a", "left_semi"), percent))
+        inside = links.join(wide.select(F.col("id").alias("a")), "a", "left_semi")
+        links = links.unionByName(_across_blocks(wide, inside, percent))
     groups = nodes.join(components(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (marks.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
