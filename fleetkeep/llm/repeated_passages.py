@@ -116,7 +116,7 @@ def repeated_spans(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     place of the same text as well.
     """
     shared_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     marks = docs.select("doc_id", F.md5("text").alias("same"), _anchors(F.col("text"), n).alias("anchors")).where(F.size("anchors") > 0).checkpoint()
     # Of texts that are equal, one stands for all and counts as many times.
     groups = marks.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
@@ -196,7 +196,8 @@ def remove_repeated(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
 
 
 def find_repeated(spark: SparkSession, root: str) -> DataFrame:
-    """What removing repeated passages leaves of every document of a folder of tables."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    """What removing repeated passages leaves of every document (with an id) of a folder of tables."""
+    # With the filter that the search has too, both share one shuffle of the texts.
+    docs = read_table(spark, root, "documents").where("doc_id IS NOT NULL").select("doc_id", "text")
     marked = docs.join(repeated_spans(docs), "doc_id", "left")
     return marked.select("doc_id", kept_digest(F.col("text"), F.col("spans")).alias("kept")).select("doc_id", "kept.*")
