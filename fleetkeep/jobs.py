@@ -239,8 +239,12 @@ def strip_dump_comments(spark, root):
     return dumps.strip_dump_comments(_t(spark, root, "dump_lines"))
 
 
-def load_seed_folder(spark, root, table="llx_item"):
-    rows, _rejects, _skipped = dumps.load_seed_folder(_t(spark, root, "dump_lines"), table)
+def load_seed_folder(spark, root, table="llx_item", out=None):
+    """Rows of one table from the seed scripts; ``out`` gets what was left out as ``rejects`` and ``skipped``."""
+    out = out or fresh_folder(spark, "seeds")
+    rows, rejects, skipped = dumps.load_seed_folder(_t(spark, root, "dump_lines"), table)
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    skipped.write.mode("errorifexists").parquet(f"{out}/skipped")
     return rows
 
 
@@ -287,15 +291,12 @@ def snapshot_tables(spark, root, database="erp", version="21.0.4", day="2026-12-
 
 # Per deployment: settings, accounts, companies and members in one snapshot, joined by SQL.
 SNAPSHOT_OVERVIEW_SQL = """
-SELECT s.instance_id, s.settings, coalesce(u.accounts, 0) AS accounts,
-       coalesce(t.companies, 0) AS companies, coalesce(m.members, 0) AS members
-FROM (SELECT instance_id, count(*) AS settings FROM const_entries GROUP BY instance_id) s
-LEFT JOIN (SELECT instance_id, count(*) AS accounts FROM user_accounts GROUP BY instance_id) u
-  ON u.instance_id = s.instance_id
-LEFT JOIN (SELECT instance_id, count(*) AS companies FROM thirdparties GROUP BY instance_id) t
-  ON t.instance_id = s.instance_id
-LEFT JOIN (SELECT instance_id, count(*) AS members FROM adherents GROUP BY instance_id) m
-  ON m.instance_id = s.instance_id
+SELECT instance_id, count(setting) AS settings, count(account) AS accounts, count(company) AS companies, count(member) AS members
+FROM (SELECT instance_id, 1 AS setting, NULL AS account, NULL AS company, NULL AS member FROM const_entries
+      UNION ALL SELECT instance_id, NULL, 1, NULL, NULL FROM user_accounts
+      UNION ALL SELECT instance_id, NULL, NULL, 1, NULL FROM thirdparties
+      UNION ALL SELECT instance_id, NULL, NULL, NULL, 1 FROM adherents)
+GROUP BY instance_id
 """
 
 
@@ -335,20 +336,21 @@ def snapshot_diff(spark, root):
 # --- crypto, archives and backups ---------------------------------------------------------
 
 def encrypt_file_payloads(spark, root, passphrase):
-    """Seal every stored file in an OpenSSL-compatible envelope (PBKDF2 keys, random salts).
-
-    Runs of up to ``crypto.DEFAULT_ROWS_PER_SALT`` files share one salt, so the
-    100,000-round derivation runs once per run of files rather than per file.
-    """
-    files = _t(spark, root, "file_store").select("file_id", "content")
+    """Seal every stored file in an OpenSSL-compatible envelope (PBKDF2 keys, one random salt per file)."""
+    files = _t(spark, root, "file_store").select("file_id", "content").repartition(bkp.key_tasks(spark), "file_id")
     sealed = crypto.encrypt_column(files, "content", passphrase, "pbkdf2", out="envelope", as_base64=True)
     return sealed.select("file_id", "envelope", content_sha256("content").alias("sha256"))
 
 
 def decrypt_payloads(envelopes: DataFrame, passphrase: str, kdf: str = "pbkdf2") -> DataFrame:
-    """(file_id, content, ok) from (file_id, envelope as base64 text)."""
+    """(file_id, content, ok) from (file_id, envelope as base64 text, sha256 of the content).
+
+    A wrong key passes the cipher's own padding check now and then, so a row is ``ok``
+    only if its content has the recorded digest; else the content is NULL.
+    """
     opened = crypto.decrypt_column(envelopes, "envelope", passphrase, kdf, out="content", from_base64=True)
-    return opened.select("file_id", "content", F.col("content").isNotNull().alias("ok"))
+    ok = F.coalesce(content_sha256("content") == F.col("sha256"), F.lit(False))
+    return opened.select("file_id", F.when(ok, F.col("content")).alias("content"), ok.alias("ok"))
 
 
 def pack_file_archives(spark, root, fmt="tar.xz", shard_bytes=arc.DEFAULT_SHARD_BYTES, out=None):

@@ -209,7 +209,7 @@ def parse_rules(rules: DataFrame) -> DataFrame:
     rule = F.col("rule")
     usable = rules.where((rule != "") & ~rule.startswith("#") & ~rule.contains("version-"))
     exclude = rule.startswith("!")
-    pattern = F.when(exclude, F.substring(rule, 2, 1 << 30)).otherwise(rule)
+    pattern = F.when(exclude, F.substr(rule, F.lit(2))).otherwise(rule)
     quoted = F.regexp_replace(pattern, r"([\\^$.|?+()\[\]{}*])", r"\\$1")
     as_glob = F.regexp_replace(quoted, r"\\\*", "[^/]*")
     regex = F.concat(F.lit("(?s)^"), F.when(exclude, as_glob).otherwise(quoted), F.lit(r"(/.*)?\z"))
@@ -217,13 +217,8 @@ def parse_rules(rules: DataFrame) -> DataFrame:
                          pattern.alias("pattern"))
 
 
-# Above this many rules the rule table is not broadcast; rules are then matched
-# through an equi-join on path prefixes instead (see ``_match_by_prefix``).
-MAX_BROADCAST_RULES = 10_000
-
-
 def _match_by_prefix(paths: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Exact rule matches without broadcasting the rules.
+    """Every path with the rules that match it.
 
     A rule matches a path when it matches the path or one of its ancestor
     folders.  An include names that prefix literally; a glob's ``*`` never
@@ -253,22 +248,13 @@ def _match_by_prefix(paths: DataFrame, parsed: DataFrame) -> DataFrame:
     return by_literal.select(*cols).unionByName(by_glob.select(*cols))
 
 
-def select_by_rules(files: DataFrame, rules: DataFrame,
-                    max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
+def select_by_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Files each package contains: the last matching rule decides, no match excludes, junk is dropped.
 
-    Packaging rules are a small configuration table: up to
-    ``max_broadcast_rules`` of them are broadcast to every task and each
-    (instance_id, path) is matched against them where it lies.  A larger rule
-    table is matched by a shuffled equi-join on path prefixes instead.  The
-    last matching rule is kept per (package, instance_id, path).
+    Rules and paths meet through an equi-join on path prefixes, and the last matching
+    rule is kept per (package, instance_id, path).
     """
-    parsed = parse_rules(rules)
-    paths = files.select(*KEY).distinct()
-    if rules.count() <= max_broadcast_rules:
-        matched = paths.join(F.broadcast(parsed), F.expr("regexp_like(path, regex)"))
-    else:
-        matched = _match_by_prefix(paths, parsed)
+    matched = _match_by_prefix(files.select(*KEY).distinct(), parse_rules(rules))
     decided = (matched.groupBy("package", *KEY)
                .agg(F.max(F.struct("line_no", "include")).alias("last"))
                .where(F.col("last.include")))

@@ -7,6 +7,9 @@ different name.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +88,10 @@ def setting_value_changes(settings: DataFrame, bucket_seconds: int = DEFAULT_HIS
     last = ranked.groupBy(*key, "_bucket").agg(F.max(F.struct("tms", "rowid", "value")).alias("_last"))
     before = last.select(*key, "_bucket", F.lag("_last").over(
         Window.partitionBy(*key).orderBy("_bucket")).alias("_before"))
-    firsts = (ranked.where(F.col("_rn") == 1).join(before, [*key, "_bucket"], "left")
+    # Null-safe, as settings without a name or entity have a history too.
+    before = before.toDF(*(f"_{c}" for c in [*key, "bucket"]), "_before")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key), F.col("r._bucket").eqNullSafe(F.col("b._bucket")))
+    firsts = (ranked.where(F.col("_rn") == 1).alias("r").join(before.alias("b"), same, "left")
               .select("rowid", *key, "tms", "value", F.col("_before.value").alias("previous_value"),
                       F.col("_before").isNull().alias("_first")))
     rest = ranked.where(F.col("_rn") > 1).select("rowid", *key, "tms", "value",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and staged outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``.  A session without it
-    (tests, a laptop) gets one under the warehouse folder.
+    It is the folder named by ``spark.checkpoint.dir``.  A local session without it
+    (tests, a laptop) gets one under the warehouse folder; on a cluster, where that may
+    be a disk of each machine, the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_fleetkeep_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,8 +1,10 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from fleetkeep.plans import backup as bkp
+from fleetkeep.session import shared_root
 from fleetkeep.streaming import backup_stream
 
 
@@ -21,8 +23,8 @@ def _fleet(spark):
     return {"const_entries": settings, "user_accounts": accounts}, files
 
 
-def _restore(spark, out, passphrase, files, tables, tamper=False):
-    stored = spark.read.parquet(f"{out}/archives")
+def _restore(spark, out, passphrase, files, tables, tamper=False, change=lambda stored: stored, **options):
+    stored = change(spark.read.parquet(f"{out}/archives"))
     manifests = spark.read.parquet(f"{out}/manifest")
     if tamper:
         manifests = manifests.withColumn("sha256", F.when(F.col("instance_id") == 2, F.lit("0" * 64))
@@ -33,7 +35,7 @@ def _restore(spark, out, passphrase, files, tables, tamper=False):
     current = spark.createDataFrame([(1, "doc/a.txt", b"current"), (1, "keep.txt", b"k")],
                                     "instance_id long, path string, content binary")
     schemas = {n: df.drop("instance_id").schema for n, df in tables.items()}
-    return bkp.restore_backups(spark, stored, manifests, listing, deployments, current, schemas, passphrase)
+    return bkp.restore_backups(spark, stored, manifests, listing, deployments, current, schemas, passphrase, **options)
 
 
 def test_backup_then_restore_gives_back_tables_and_files(spark, tmp_path):
@@ -67,6 +69,29 @@ def test_sealed_backup_needs_the_right_passphrase(spark, tmp_path):
     assert {(r.instance_id, r.status) for r in report.collect()} == {(1, "restored"), (2, "refused"), (3, "restored")}
 
 
+def test_sealed_backups_leave_nothing_readable(spark, tmp_path):
+    tables, files = _fleet(spark)
+    out = tmp_path / "s"
+    bkp.nightly_backup(tables, files, str(out), "2026-12-31", "made-up pass")
+    assert sorted(p.name for p in out.iterdir()) == ["archives", "manifest"]
+    assert all(bytes(r.content).startswith(b"Salted__") for r in spark.read.parquet(f"{out}/archives").collect())
+    _restore(spark, str(out), "made-up pass", files, tables)
+    folder = shared_root(spark).removeprefix("file:")
+    assert not [f for f in os.listdir(folder) if f.startswith("restore-members")]
+
+
+def test_restores_read_base64_text_and_check_required_settings(spark, tmp_path):
+    tables, files = _fleet(spark)
+    out = str(tmp_path / "t")
+    bkp.nightly_backup(tables, files, out, "2026-12-31", "made-up pass")
+    required = spark.createDataFrame([(1, True), (2, False), (3, True)], "instance_id long, ok boolean")
+    as_text = lambda stored: stored.withColumn("content", F.base64("content").cast("binary"))
+    report, restored, merged = _restore(spark, out, "made-up pass", files, tables, change=as_text, required=required)
+    assert {(r.instance_id, r.status, r.tables > 0) for r in report.collect()} == {(1, "restored", True), (2, "refused", False), (3, "restored", True)}
+    assert restored["user_accounts"].where("instance_id = 2").isEmpty()
+    assert merged.where("instance_id = 2").isEmpty()
+
+
 def _land(files, tmp_path, name, cond):
     import shutil
     stage = tmp_path / f"stage-{name}"
