@@ -103,7 +103,8 @@ def fit_quality(sample: DataFrame, epochs: int = 6, batch: int = 64, seed: int =
     The sample must be bounded (see ``labelled_sample``); tasks turn it into features
     and this process fits on those.  An empty sample gives a model that scores 0.5.
     """
-    rows = sample.select("label", _feature_column(F.col("text")).alias("f")).select("label", "f.*").toPandas()
+    rows = (sample.select("label", F.xxhash64("text").alias("order"), _feature_column(F.col("text")).alias("f"))
+            .select("label", "order", "f.*").toPandas())
     weights, vectors = np.zeros(N_FEATURES, np.float32), np.random.default_rng(seed).normal(0, 0.01, (N_FEATURES, RANK)).astype(np.float32)
     bias, rate = 0.0, 0.1
     if not len(rows):
@@ -113,12 +114,14 @@ def fit_quality(sample: DataFrame, epochs: int = 6, batch: int = 64, seed: int =
     seen_w, seen_v = np.full(N_FEATURES, 1e-6, np.float32), np.full((N_FEATURES, RANK), 1e-6, np.float32)
     order = np.random.default_rng(seed)
     # Rows come from tasks in any order; sorting them first makes reruns fit the same model.
-    fixed = np.lexsort((rows["ids"].map(lambda x: hash(x.tobytes())), label))
+    fixed = np.lexsort((label, rows["order"]))
+    # Arrays come as lists where the session converts rows without Arrow.
+    row_ids, row_values = [np.asarray(x, np.int64) for x in rows["ids"]], [np.asarray(x, np.float32) for x in rows["values"]]
     for _ in range(epochs):
         for part in np.array_split(order.permutation(fixed), max(len(fixed) // batch, 1)):
-            ids = [rows["ids"][i] for i in part]
+            ids = [row_ids[i] for i in part]
             starts = np.concatenate(([0], np.cumsum([len(x) for x in ids])[:-1]))
-            ids, values = np.concatenate(ids), np.concatenate([rows["values"][i] for i in part])
+            ids, values = np.concatenate(ids), np.concatenate([row_values[i] for i in part])
             raw, sums = machine_scores(QualityModel(bias, weights, vectors), ids, values, starts)
             error = ((_probability(raw) - label[part]) * worth[part]).astype(np.float32)
             row = np.repeat(np.arange(len(part)), np.diff(np.append(starts, len(ids))))
