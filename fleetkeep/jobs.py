@@ -26,7 +26,7 @@ from fleetkeep.plans import migrate as mig
 from fleetkeep.plans import upgrades as up
 from fleetkeep.session import fresh_folder
 from fleetkeep.sources import archives as arc
-from fleetkeep.sources import dumps
+from fleetkeep.sources import dumps, scripts
 from fleetkeep.sources import snapshots as snaps
 from fleetkeep.sources.tables import read_table
 
@@ -65,6 +65,10 @@ def setting_name_collisions(spark, root):
     return st.setting_name_collisions(_t(spark, root, "const_entries"))
 
 
+def settings_drift(spark, root):
+    return st.settings_drift(_t(spark, root, "const_entries"), installed_versions(spark, root))
+
+
 # --- configuration and start-up planning ----------------------------------
 
 def resolve_env_settings(spark, root):
@@ -248,6 +252,10 @@ def load_seed_folder(spark, root, table="llx_item", out=None):
     return rows
 
 
+def seed_script_statements(spark, root):
+    return scripts.seed_script_statements(_t(spark, root, "dump_lines"))
+
+
 def _multiset_difference(original: DataFrame, copy: DataFrame) -> tuple[int, int]:
     """(rows of ``copy``, distinct rows whose multiplicity differs between the two) in one pass.
 

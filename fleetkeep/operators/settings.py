@@ -123,3 +123,24 @@ def setting_name_collisions(settings: DataFrame) -> DataFrame:
             .select("instance_id", "entity", "name_lower", F.col("rows").cast("bigint"),
                     (F.col("_nonnull_values") + F.col("_has_null")).cast("bigint").alias("distinct_values"),
                     "names"))
+
+
+def settings_drift(settings: DataFrame, installed: DataFrame) -> DataFrame:
+    """Settings whose value is not the usual one among deployments of the same installed version.
+
+    A deployment's setting is its latest row, names compared ignoring case.  The usual
+    value is the one most deployments of a version have; ties go to the greatest text,
+    and NULL is a value like any other.  Values are counted before they are compared, and
+    settings on which a version agrees leave before the join.
+    """
+    current = (settings.groupBy("instance_id", "entity", F.lower("name").alias("name"))
+               .agg(F.max(F.struct("tms", "rowid", "value")).alias("latest"))
+               .join(installed.where(F.col("version").isNotNull()).select("instance_id", "version"), "instance_id")
+               .select("instance_id", "entity", "name", "version", F.col("latest.value").alias("value")))
+    group = ["version", "entity", "name"]
+    usual = (current.groupBy(*group, "value").agg(F.count("*").alias("agreeing"))
+             .groupBy(*group).agg(F.max(F.struct("agreeing", "value")).alias("top"), F.sum("agreeing").alias("deployments"))
+             .where(F.col("top.agreeing") < F.col("deployments"))
+             .select(*group, F.col("top.value").alias("usual_value"), "deployments", "top.agreeing"))
+    return (current.join(usual, group).where(~F.col("value").eqNullSafe(F.col("usual_value")))
+            .select("instance_id", "entity", "name", "version", "value", "usual_value", "deployments", "agreeing"))

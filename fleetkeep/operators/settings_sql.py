@@ -68,3 +68,25 @@ SELECT instance_id, entity, lower(name) AS name_lower, count(DISTINCT rowid) AS
 FROM d GROUP BY instance_id, entity, lower(name)
 HAVING count(DISTINCT rowid) >= 2
 """
+
+SETTINGS_DRIFT_SQL = f"""
+WITH iv AS ({INSTALLED_VERSIONS_SQL}),
+latest AS (
+  SELECT instance_id, entity, lower(name) AS name, value,
+         row_number() OVER (PARTITION BY instance_id, entity, lower(name) ORDER BY tms DESC, rowid DESC) AS rn
+  FROM const_entries
+), s AS (
+  SELECT latest.instance_id, entity, name, value, version
+  FROM latest JOIN iv ON latest.instance_id = iv.instance_id WHERE rn = 1 AND version IS NOT NULL
+), counts AS (
+  SELECT version, entity, name, value, count(*) AS n FROM s GROUP BY version, entity, name, value
+), usual AS (
+  SELECT *, sum(n) OVER (PARTITION BY version, entity, name) AS deployments,
+         row_number() OVER (PARTITION BY version, entity, name ORDER BY n DESC, value DESC NULLS LAST) AS rn
+  FROM counts
+)
+SELECT s.instance_id, s.entity, s.name, s.version, s.value, u.value AS usual_value,
+       CAST(u.deployments AS BIGINT) AS deployments, u.n AS agreeing
+FROM s JOIN usual u ON s.version = u.version AND s.entity = u.entity AND s.name = u.name AND u.rn = 1
+WHERE s.value IS DISTINCT FROM u.value
+"""

@@ -3,11 +3,12 @@
 import pytest
 
 from fleetkeep import jobs
-from fleetkeep.operators import accounts_sql, backups_sql, changes_sql, env_sql, files_sql, logs_sql
+from fleetkeep.operators import accounts_sql, backups_sql, changes_sql, env_sql, files_sql, logs_sql, settings_sql
 from fleetkeep.plans import fleet_sql, upgrades_sql
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "settings_drift": settings_sql.SETTINGS_DRIFT_SQL,
     "resolve_env_settings": env_sql.RESOLVE_ENV_SETTINGS_SQL,
     "check_required_settings": env_sql.CHECK_REQUIRED_SETTINGS_SQL,
     "parse_env_flags": upgrades_sql.PARSE_ENV_FLAGS_SQL,
