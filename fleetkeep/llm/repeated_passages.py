@@ -107,6 +107,16 @@ def _covered(starts: Column, n: int) -> Column:
     return cover(starts)
 
 
+def _found_again(rows: DataFrame, code: str) -> DataFrame:
+    """The rows whose ``code`` stands more than once, counting the ``copies`` of each row.
+
+    The join goes by the inverted code.  That gives it a shuffle of its own, apart from
+    the one of the counts, which Spark can split where one code has very many rows.
+    """
+    again = rows.groupBy(code).agg(F.sum("copies").alias("times")).where("times > 1").select(F.bitwise_not(code).alias("_again"))
+    return rows.join(again, F.bitwise_not(code) == F.col("_again"), "left_semi")
+
+
 def repeated_spans(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     """The words of each text that lie in a window of ``n`` words found anywhere else too.
 
@@ -121,12 +131,10 @@ def repeated_spans(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     # Of texts that are equal, one stands for all and counts as many times.
     groups = marks.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     anchors = marks.select("doc_id", "anchors").join(groups, "doc_id").select("doc_id", "copies", F.explode("anchors").alias("anchor"))
-    again = anchors.groupBy("anchor").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor")
-    suspects = anchors.join(again, "anchor").groupBy("doc_id", "copies").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+    suspects = _found_again(anchors, "anchor").groupBy("doc_id", "copies").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     windows = (docs.join(suspects, "doc_id").select("doc_id", "copies", F.explode(_windows(F.col("text"), F.col("anchors"), n)).alias("window"))
                .select("doc_id", "copies", "window.*"))
-    twice = windows.groupBy("code").agg(F.sum("copies").alias("times")).where("times > 1").select("code")
-    places = windows.join(twice, "code").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    places = _found_again(windows, "code").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     spans = places.select(F.col("doc_id").alias("first"), _covered(F.col("at"), n).alias("spans"))
     firsts = groups.select("same", F.col("doc_id").alias("first"))
     return marks.select("doc_id", "same").join(firsts, "same").join(spans, "first").select("doc_id", "spans")
