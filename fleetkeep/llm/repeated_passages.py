@@ -23,8 +23,6 @@ from fleetkeep.session import shared_root
 from fleetkeep.sources.tables import read_table
 
 WINDOW_WORDS = 35
-SPANS = "array<struct<first: int, last: int>>"
-_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -93,18 +91,12 @@ def _windows(text: Column, anchors: Column, n: int) -> Column:
     return windows(text, anchors)
 
 
-def _covered(starts: Column, n: int) -> Column:
-    """The words covered by windows at the given places, as sorted spans apart from each other."""
-    @F.arrow_udf(SPANS)
-    def cover(places: pa.Array) -> pa.Array:
-        out = []
-        for value in places:
-            at = np.sort(np.array(value.values, np.int64))
-            cuts = np.flatnonzero(np.diff(at) > n)
-            out.append([{"first": a, "last": b + n - 1} for a, b in zip(at[np.append(0, cuts + 1)].tolist(), at[np.append(cuts, -1)].tolist())])
-        return pa.array(out, _SPANS)
-
-    return cover(starts)
+def _covered(starts: str, n: int) -> Column:
+    """The words covered by windows at the given sorted places, as spans apart from each other."""
+    at = F.col(starts)
+    first = F.filter(at, lambda x, i: (i == 0) | (x - F.get(at, i - 1) > n))
+    last = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) - x > n))
+    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), (b + n - 1).alias("last")))
 
 
 def _found_again(rows: DataFrame, code: str) -> DataFrame:
@@ -134,8 +126,8 @@ def repeated_spans(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     suspects = _found_again(anchors, "anchor").groupBy("doc_id", "copies").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     windows = (docs.join(suspects, "doc_id").select("doc_id", "copies", F.explode(_windows(F.col("text"), F.col("anchors"), n)).alias("window"))
                .select("doc_id", "copies", "window.*"))
-    places = _found_again(windows, "code").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    spans = places.select(F.col("doc_id").alias("first"), _covered(F.col("at"), n).alias("spans"))
+    places = _found_again(windows, "code").groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    spans = places.select(F.col("doc_id").alias("first"), _covered("at", n).alias("spans"))
     firsts = groups.select("same", F.col("doc_id").alias("first"))
     return marks.select("doc_id", "same").join(firsts, "same").join(spans, "first").select("doc_id", "spans")
 
