@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetkeep.llm.rows import row_key
 from fleetkeep.llm.words import EXACT_WORDS, Words, split_words
 from fleetkeep.session import shared_root
 from fleetkeep.sources.tables import read_table
@@ -112,24 +113,29 @@ def _found_again(rows: DataFrame, code: str) -> DataFrame:
 def repeated_spans(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     """The words of each text that lie in a window of ``n`` words found anywhere else too.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id`` and ``spans``, pairs of first and
-    last word, for the documents that have any.  Words are parted by white space and
-    compared as written.  A window counts as found elsewhere if it starts at another
-    place of the same text as well.
+    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``row`` (see ``row_key``) and
+    ``spans``, pairs of first and last word, once for every row key that has any.  Words
+    are parted by white space and compared as written.  A window counts as found
+    elsewhere if it starts at another place of the same text as well.
     """
     shared_root(docs.sparkSession)
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    marks = docs.select("doc_id", F.md5("text").alias("same"), _anchors(F.col("text"), n).alias("anchors")).where(F.size("anchors") > 0).checkpoint()
+    docs = docs.select(row_key().alias("row"), "text")
+    # Rows are numbered once they are stored, as a number is shorter than a key.
+    marks = (docs.select("row", _anchors(F.col("text"), n).alias("anchors")).where(F.size("anchors") > 0)
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     # Of texts that are equal, one stands for all and counts as many times.
-    groups = marks.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    anchors = marks.select("doc_id", "anchors").join(groups, "doc_id").select("doc_id", "copies", F.explode("anchors").alias("anchor"))
-    suspects = _found_again(anchors, "anchor").groupBy("doc_id", "copies").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    windows = (docs.join(suspects, "doc_id").select("doc_id", "copies", F.explode(_windows(F.col("text"), F.col("anchors"), n)).alias("window"))
-               .select("doc_id", "copies", "window.*"))
-    places = _found_again(windows, "code").groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("at"))
-    spans = places.select(F.col("doc_id").alias("first"), _covered("at", n).alias("spans"))
-    firsts = groups.select("same", F.col("doc_id").alias("first"))
-    return marks.select("doc_id", "same").join(firsts, "same").join(spans, "first").select("doc_id", "spans")
+    groups = marks.groupBy(F.col("row.digest").alias("same")).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    anchors = marks.select("id", "anchors").join(groups, "id").select("id", "copies", F.explode("anchors").alias("anchor"))
+    suspects = (_found_again(anchors, "anchor").groupBy("id", "copies").agg(F.collect_set("anchor").alias("anchors"))
+                .join(marks.select("id", "row"), "id").checkpoint())
+    windows = (docs.join(suspects, "row").dropDuplicates(["row"])
+               .select("id", "copies", F.explode(_windows(F.col("text"), F.col("anchors"), n)).alias("window"))
+               .select("id", "copies", "window.*"))
+    places = _found_again(windows, "code").groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    spans = places.select(F.col("id").alias("first"), _covered("at", n).alias("spans"))
+    firsts = groups.select("same", F.col("id").alias("first"))
+    return (marks.select("row", F.col("row.digest").alias("same")).join(firsts, "same").join(spans, "first")
+            .select("row", "spans").dropDuplicates(["row"]).select("row.doc_id", "row", "spans"))
 
 
 def _kept(words: Words, r: int, spans) -> tuple[np.ndarray, int]:
@@ -188,7 +194,8 @@ def remove_repeated(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     Columns stay the same; ``n_chars`` follows the text where it is cut.  A document
     of which nothing is left keeps an empty text.
     """
-    cut = docs.join(repeated_spans(docs, n).withColumnRenamed("spans", "_spans"), "doc_id", "left").withColumn(
+    spans = repeated_spans(docs, n).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    cut = docs.withColumn("_row", row_key()).join(spans, "_row", "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("_spans"))))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
@@ -196,8 +203,8 @@ def remove_repeated(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
 
 
 def find_repeated(spark: SparkSession, root: str) -> DataFrame:
-    """What removing repeated passages leaves of every document (with an id) of a folder of tables."""
-    # With the filter that the search has too, both share one shuffle of the texts.
-    docs = read_table(spark, root, "documents").where("doc_id IS NOT NULL").select("doc_id", "text")
-    marked = docs.join(repeated_spans(docs), "doc_id", "left")
-    return marked.select("doc_id", kept_digest(F.col("text"), F.col("spans")).alias("kept")).select("doc_id", "kept.*")
+    """What removing repeated passages leaves of every document of a folder of tables."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    # With the columns that the search has too, both share one shuffle of the texts.
+    marked = docs.select(row_key().alias("row"), "text").join(repeated_spans(docs).select("row", "spans"), "row", "left")
+    return marked.select("row.doc_id", kept_digest(F.col("text"), F.col("spans")).alias("kept")).select("doc_id", "kept.*")

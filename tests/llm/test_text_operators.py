@@ -112,6 +112,18 @@ def test_cut_texts_keep_other_words_and_columns(docs, no_docs):
     assert repeated_passages.remove_repeated(no_docs).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_searched_too(spark, tmp_path):
+    shared, other = (" ".join(f"{mark}{i}" for i in range(40)) for mark in "ab")  # made-up words
+    rows = [(None, f"one {shared}"), (1, f"{shared} two"), (None, "three"), (None, None), (2, f"{other} four"), (2, "five"), (3, other), (None, "three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = [(None, "one "), (1, "two"), (None, "three"), (None, None), (2, "four"), (2, "five"), (3, ""), (None, "three")]
+    assert sorted(map(str, map(tuple, repeated_passages.remove_repeated(docs).collect()))) == sorted(map(str, cut))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages.find_repeated(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha256((text or "").strip().encode()).hexdigest()
+    assert sorted((str(r.doc_id), r.kept_sha256) for r in found) == sorted((str(i), digest(text)) for i, text in cut)
+
+
 def test_benchmark_passages_are_found_with_their_places(spark, docs, monkeypatch):
     token = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     texts = {r.doc_id: r.text for r in docs.collect()}
