@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeep.llm.linking import link_documents, shingle_marks
+from fleetkeep.llm.rows import row_key
 from fleetkeep.llm.words import LOWER_WORDS, mix64, split_words
 
 SHINGLE_WORDS = 5
@@ -97,7 +98,7 @@ def link_fingerprints(docs: DataFrame) -> DataFrame:
     Documents with an equal band of four fingerprint bytes are candidates, which are
     then compared on their full texts.  Returns what ``link_documents`` returns.
     """
-    marked = docs.select("doc_id", shingle_marks(F.col("text"), SHINGLE_WORDS).alias("set"), fingerprint(F.col("text")).alias("mark"))
+    marked = docs.select(row_key().alias("row"), shingle_marks(F.col("text"), SHINGLE_WORDS).alias("set"), fingerprint(F.col("text")).alias("mark"))
     width = 2 * BAND_BYTES
     bands = F.transform(F.sequence(F.lit(0), F.lit(2 * HASHES // width - 1)), lambda i: F.xxhash64(i, F.substring("mark", i * width + 1, F.lit(width))))
-    return link_documents(docs, marked.select("doc_id", "set.*", bands.alias("bands")), SHINGLE_WORDS, SIMILARITY)
+    return link_documents(docs, marked.select("row", "set.*", bands.alias("bands")), SHINGLE_WORDS, SIMILARITY)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeep.llm.components import components
+from fleetkeep.llm.rows import row_key
 from fleetkeep.llm.words import LOWER_WORDS, mix64, shingles, split_words
 from fleetkeep.session import shared_root
 
@@ -102,10 +103,10 @@ def link_block(ids: np.ndarray, query: np.ndarray, sets: list[np.ndarray], perce
         return ids[:0], ids[:0]
     linked = compare_sets([sets[i] for i in left], [sets[i] for i in right], percent)
     of_left, of_right = ids[left], ids[right]
-    low_left, low_right, last = of_left, of_right, of_left - 1
+    low_left, low_right, last = of_left, of_right, of_right - 1
     none = np.iinfo(np.int64).max
-    while (last != low_left).any():
-        last = low_left
+    while (last != low_right).any():
+        last = low_right
         low_left = np.minimum(low_left, np.where(linked, low_right[None, :], none).min(1))
         low_right = np.minimum(low_right, np.where(linked, low_left[:, None], none).min(0))
     a, b = np.concatenate((of_left, of_right)), np.concatenate((low_left, low_right))
@@ -178,22 +179,26 @@ def _across_blocks(members: DataFrame, found: DataFrame, percent: int) -> DataFr
 def link_documents(docs: DataFrame, marks: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Groups of documents linked by sharing ``percent`` of their ``n_words``-word shingles.
 
-    ``docs`` has ``doc_id`` and ``text``; ``marks`` has ``doc_id``, ``n_shingles``,
-    ``low`` and ``high`` (see ``set_identity``) and ``bands``, hashes of which two similar
-    documents have at least one in common.  Returns ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id that links lead to) and ``kept``, true for one
-    document of each group.  A document without words is linked with nothing.
+    ``docs`` has ``doc_id`` and ``text``; ``marks`` has ``row`` (see ``row_key``),
+    ``n_shingles``, ``low`` and ``high`` (see ``set_identity``) and ``bands``, hashes of
+    which two similar documents have at least one in common.  Returns ``row``, ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest id that links lead to, null if none of
+    them has one) and ``kept``, true for one row of each group.  A document without words
+    is linked with nothing.
     """
     shared_root(docs.sparkSession)
-    marks = marks.checkpoint()
+    # Ids may be missing or occur twice, so links are drawn between numbers of the stored rows.
+    marks = marks.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     same = ["n_shingles", "low", "high"]
-    nodes = marks.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    # Rows with an id come first.
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row", "id")
+    nodes = marks.where("n_shingles > 0").groupBy(same).agg(F.min(place).alias("first"), F.first("bands").alias("bands")).withColumn("id", F.col("first.id"))
     bands = nodes.select("id", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
     clusters = components(bands.join(heads, "band").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")))
     sizes = clusters.groupBy("component").agg(_blocks(F.count(F.lit(1))).alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("part", _dealt(F.col("blocks")))
-    sets = (docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
+    members = clusters.join(sizes, "component").withColumn("part", _dealt(F.col("blocks"))).join(marks.select("id", "row"), "id")
+    sets = (docs.select(row_key().alias("row"), "text").join(members, "row").dropDuplicates(["row"])
             .select("id", "component", "part", "blocks", F.lit(False).alias("query"), shingle_sets(F.col("text"), n_words).alias("shingles"))
             .checkpoint())
     links = _link_blocks(sets, ["component", "part"], percent).checkpoint()
@@ -201,7 +206,10 @@ def link_documents(docs: DataFrame, marks: DataFrame, n_words: int, percent: int
     if not wide.isEmpty():
         inside = links.join(wide.select(F.col("id").alias("a")), "a", "left_semi")
         links = links.unionByName(_across_blocks(wide, inside, percent))
-    groups = nodes.join(components(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
-    return (marks.select("doc_id", *same).join(groups, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    groups = nodes.join(components(links), "id", "left").select(*same, "first", F.coalesce("component", "id").alias("component"))
+    leaders = groups.groupBy("component").agg(F.min("first").alias("leader"))
+    groups = groups.join(leaders, "component").select(*same, "leader")
+    alone = F.col("leader").isNull()
+    return marks.select("row", "id", *same).join(groups, same, "left").select(
+        "row", "row.doc_id", "n_shingles", F.when(alone, F.col("row.doc_id")).otherwise(F.col("leader.row.doc_id")).alias("component_id"),
+        (alone | (F.col("id") == F.col("leader.id"))).alias("kept"))

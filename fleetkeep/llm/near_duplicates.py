@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkeep.llm.linking import link_documents, set_identity
+from fleetkeep.llm.rows import row_key
 from fleetkeep.llm.words import LOWER_WORDS, mix64, shingles, split_words
 from fleetkeep.sources.tables import read_table
 
@@ -79,16 +80,19 @@ def link_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     words is one shingle; null and empty texts are linked with nothing.  See
     ``link_documents`` for the result.
     """
-    marks = docs.select("doc_id", mark_sets(F.col("text"), n_words).alias("mark")).select("doc_id", "mark.*")
+    marks = docs.select(row_key().alias("row"), mark_sets(F.col("text"), n_words).alias("mark")).select("row", "mark.*")
     return link_documents(docs, marks, n_words, percent)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with its own columns only."""
-    kept = link_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates, with its own columns only.
+
+    Of rows that have both id and text in common one stays.
+    """
+    kept = link_near_duplicates(docs).where("kept").select(F.col("row").alias("_row"))
+    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates among all documents of a folder of tables: 85% of their 3-word shingles in common."""
-    return link_near_duplicates(read_table(spark, root, "documents"), 3, 85)
+    return link_near_duplicates(read_table(spark, root, "documents"), 3, 85).drop("row")

@@ -60,6 +60,22 @@ def test_one_document_of_each_group_stays_with_its_columns(docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_queries_are_linked_through_a_document_with_a_larger_id():
+    import numpy as np
+    sets = [np.arange(20, dtype=np.uint64)] * 3
+    a, b = linking.link_block(np.array([3, 4, 5]), np.array([True, True, False]), sets, 80)
+    assert sorted(zip(a.tolist(), b.tolist())) == [(4, 3), (5, 3)]
+
+
+def test_a_repeated_row_keeps_its_text_once(spark):
+    text = " ".join(f"a{i}" for i in range(50))  # made-up words
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "ka lo"), (2, "mi"), (3, None), (3, None)], "doc_id long, text string")
+    once = near_duplicates.drop_near_duplicates(docs).localCheckpoint()
+    expected = sorted(map(str, [(1, text), (2, "ka lo"), (2, "mi"), (3, None)]))
+    assert sorted(map(str, map(tuple, once.collect()))) == expected
+    assert sorted(map(str, map(tuple, repeated_passages.remove_repeated(once).collect()))) == expected
+
+
 def test_fingerprint_bands_link_the_same_groups(docs):
     found = fingerprints.link_fingerprints(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == components_of(sets_of(docs, 5), 80)
