@@ -87,10 +87,15 @@ def link_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with its own columns only.
 
-    Of rows that have both id and text in common one stays.
+    Of rows that have both id and text in common one stays.  Rows without an id are
+    compared like others; those without words as well all stay, as nothing tells
+    whether they are copies.
     """
-    kept = link_near_duplicates(docs).where("kept").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    kept = link_near_duplicates(docs).where("kept").select(
+        F.col("row").alias("_row"), (F.col("doc_id").isNull() & (F.col("n_shingles") == 0)).alias("_open")).distinct()
+    return (docs.withColumn("_row", row_key()).join(kept, "_row")
+            .withColumn("_copy", F.when(F.col("_open"), F.monotonically_increasing_id()))
+            .dropDuplicates(["_row", "_copy"]).select(docs.columns))
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -76,6 +76,14 @@ def test_a_repeated_row_keeps_its_text_once(spark):
     assert sorted(map(str, map(tuple, repeated_passages.remove_repeated(once).collect()))) == expected
 
 
+def test_rows_without_an_id_are_compared_and_only_copies_go(spark):
+    text = " ".join(f"a{i}" for i in range(50))  # made-up words
+    rows = [(None, text), (7, f"{text} b"), (None, "ka lo"), (None, "ka lo"), (None, "mi"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, f"{text} b"), (None, "ka lo"), (None, "mi"), (None, None), (None, None)]))
+
+
 def test_fingerprint_bands_link_the_same_groups(docs):
     found = fingerprints.link_fingerprints(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == components_of(sets_of(docs, 5), 80)
