@@ -1,8 +1,8 @@
 """Toxic passages, found as maximum-scoring segments of token log-odds.
 
-Every word counts by its stem (its first letters, lower-cased), so inflected forms
-share what was learnt about one of them.  A stem's score is the log-odds of toxic
-against clean text under a Dirichlet prior, shrunk to the near end of its confidence
+A lower-cased word that the sample holds often enough is scored by its own counts.
+Others count by their stem (their first letters), so rare inflected forms share what was
+learnt about the rest.  A score is the log-odds of toxic against clean text under a Dirichlet prior, shrunk to the near end of its confidence
 interval and lowered by a small cost per word.  One scan in linear time finds every
 maximal passage of positive score.  The strongest passage of a document is then
 judged by extreme-value statistics: how likely clean text of that length is to
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from fleetkeep.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = 4
-#: Prior count of every stem in either class.
+#: Words seen fewer times than this in the sample are scored by their stem.
+OWN_COUNT = 10
+#: Prior count of every word or stem in either class.
 PRIOR = 0.5
 CONFIDENCE = 3.0
 COST_PER_WORD = 0.5
@@ -38,20 +40,25 @@ FOLDS, HELD_OUT = 3, 1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores of the stems that differ from neutral, and the extreme-value law of clean text."""
+    """Scores of common words and of the stems of others, and the extreme-value law of clean text."""
 
-    scores: dict[str, float]
+    words: dict[str, float]
+    stems: dict[str, float]
     decay: float
     rate: float
 
+    def word_score(self, word: str) -> float:
+        own = self.words.get(word)
+        return self.stems.get(word[:STEM_LETTERS], 0.0) if own is None else own
+
     def score(self, strongest: float, n_words: int) -> float:
         """Chance that none of ``CLEAN_DOCUMENTS`` clean texts of this length has so strong a passage."""
         expected = CLEAN_DOCUMENTS * self.rate * max(n_words, 1) * math.exp(-self.decay * strongest)
         return math.exp(-min(expected, 700.0))
 
 
-def stems(text: str) -> list[str]:
-    return [word[:STEM_LETTERS] for word in WORD.findall(text.lower())]
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text.lower())
 
 
 def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, int, float]]:
@@ -83,12 +90,12 @@ def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple
 
 
 def _passages(model: ToxicityModel, words: list[str]) -> list[tuple[int, int, float]]:
-    known = model.scores
-    return maximal_segments([(i, known[w]) for i, w in enumerate(words) if w in known], COST_PER_WORD)
+    scores = ((i, model.word_score(word)) for i, word in enumerate(words))
+    return maximal_segments([(i, score) for i, score in scores if score], COST_PER_WORD)
 
 
-def stem_scores(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Log-odds of stems by their counts in toxic and clean text, shrunk towards 0."""
+def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Log-odds of words or stems by their counts in toxic and clean text, shrunk towards 0."""
     a, b = toxic + PRIOR, clean + PRIOR
     odds = np.log(a / max(a.sum(), 1)) - np.log(b / max(b.sum(), 1))
     spread = CONFIDENCE * np.sqrt(1 / a + 1 / b)
@@ -108,27 +115,28 @@ def _decay(scores: np.ndarray, share: np.ndarray) -> float:
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Learn stem scores and the extreme-value law from ``text`` and ``label`` (1: toxic).
+    """Learn the scores of words and stems and the extreme-value law from ``text`` and ``label`` (1: toxic).
 
     The sample must be bounded (see ``labelled_sample``).  Without toxic or without clean
-    rows nothing can be learnt: the model then knows no stem and scores every text near 0.
+    rows nothing can be learnt: the model then knows no word and scores every text near 0.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
     counts = (sample.select("label", F.explode(words).alias("word"))
-              .groupBy(F.substring("word", 1, STEM_LETTERS).alias("stem"))
-              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas())
-    toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
-    if not toxic.sum() or not clean.sum():
-        return ToxicityModel({}, 1.0, 1.0)
-    scores = stem_scores(toxic, clean)
-    share = (clean + PRIOR) / (clean + PRIOR).sum()
-    known = {stem: float(s) for stem, s in zip(counts["stem"], scores) if s}
-    draft = ToxicityModel(known, _decay(scores - COST_PER_WORD, share), 1.0)
+              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas())
+    clean = counts["clean"].to_numpy(float)
+    if not counts["toxic"].sum() or not clean.sum():
+        return ToxicityModel({}, {}, 1.0, 1.0)
+    common = counts[counts["toxic"] + counts["clean"] >= OWN_COUNT].set_index("word")
+    stems = counts.groupby(counts["word"].str[:STEM_LETTERS])[["toxic", "clean"]].sum()
+    words, stems = (dict(zip(part.index, log_odds(part["toxic"].to_numpy(float), part["clean"].to_numpy(float)).tolist())) for part in (common, stems))
+    draft = ToxicityModel(words, stems, 1.0, 1.0)
+    scores = np.array([draft.word_score(word) for word in counts["word"]])
+    draft = replace(draft, decay=_decay(scores - COST_PER_WORD, clean / clean.sum()))
     passages = find_passages(F.col("text"), draft)
     # Under the law, length * exp(-decay * strongest) of clean texts averages 1 / rate.
     mean = (sample.where("label = 0").select(passages.alias("p"))
             .agg(F.avg(F.greatest("p.n_words", F.lit(1)) * F.exp(-draft.decay * F.col("p.strongest")))).first()[0])
-    return ToxicityModel(known, draft.decay, 1.0 / max(mean, 1e-9))
+    return replace(draft, rate=1.0 / max(mean, 1e-9))
 
 
 PASSAGES = "struct<n_words: bigint, score: double, strongest: double, passages: array<struct<first: int, last: int, score: double>>>"
@@ -149,7 +157,7 @@ def find_passages(text: Column, model: ToxicityModel) -> Column:
         for batch in batches:
             out = []
             for value in batch:
-                words = stems(value.as_py() or "")
+                words = words_of(value.as_py() or "")
                 found = _passages(model, words)
                 best = max((s for _, _, s in found), default=0.0)
                 out.append({

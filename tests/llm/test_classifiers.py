@@ -34,6 +34,17 @@ def test_toxic_texts_score_high_and_others_low(spark, docs):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
 
 
+def test_harmless_words_do_not_count_as_the_insults_they_begin_like(spark):
+    def mark(rng, text):
+        return [*insult(rng, text), "zworkend"] if rng.random() < 0.02 else insult(rng, text)  # made-up insults
+
+    sample = labelled(spark, mark, 1).select(F.when((F.col("label") == 0) & (F.col("doc_id") % 10 == 1), F.concat("text", F.lit(" zworlin"))).otherwise(F.col("text")).alias("text"), "label")
+    model = toxicity.fit_toxicity(sample)
+    texts = spark.createDataFrame([("ka lo zworlin mi ne zworlin",), ("ka lo zwork mi ne zwork",), ("ka lo zworkend mi ne zworkst",)], "text string")
+    found = texts.select("text", toxicity.find_passages(F.col("text"), model)["score"].alias("score")).collect()
+    assert [r.score >= toxicity.THRESHOLD for r in found] == [False, True, True]
+
+
 def test_segments_are_maximal():
     scores = [(2, 3.0), (4, 2.5), (30, 4.0), (31, -6.0), (32, 4.0)]
     assert [(a, b) for a, b, _ in toxicity.maximal_segments(scores, 0.5)] == [(2, 4), (30, 30), (32, 32)]
