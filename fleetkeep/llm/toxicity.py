@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from fleetkeep.llm.labelled import in_fold, read_labelled
 from fleetkeep.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+_MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
+#: Letters with the combining marks among and after them.
+WORD = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
 STEM_LETTERS = 4
 #: Words seen fewer times than this in the sample are scored by their stem.
 OWN_COUNT = 10
@@ -120,8 +124,11 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     The sample must be bounded (see ``labelled_sample``).  Without toxic or without clean
     rows nothing can be learnt: the model then knows no word and scores every text near 0.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
-    counts = (sample.select("label", F.explode(words).alias("word"))
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([words_of(value.as_py() or "") for value in texts], pa.list_(pa.string()))
+
+    counts = (sample.select("label", F.explode(split(F.col("text"))).alias("word"))
               .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas())
     clean = counts["clean"].to_numpy(float)
     if not counts["toxic"].sum() or not clean.sum():

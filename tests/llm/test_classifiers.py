@@ -45,6 +45,15 @@ def test_harmless_words_do_not_count_as_the_insults_they_begin_like(spark):
     assert [r.score >= toxicity.THRESHOLD for r in found] == [False, True, True]
 
 
+def test_words_with_combining_marks_are_recognised(spark):
+    insults = ["e\u0301zwo\u0308rk", "\u0915\u093f\u0932\u094b"]  # made-up insults with separate accents and vowel signs
+    mark = lambda rng, text: [*text, *insults]
+    model = toxicity.fit_toxicity(labelled(spark, mark, 1).select("text", "label"))
+    assert [toxicity.words_of(f"ka {word}, 1") for word in insults] == [["ka", word] for word in insults]
+    texts = spark.createDataFrame([(f"ka lo {word} mi {word}",) for word in insults], "text string")
+    assert toxicity.drop_toxic(texts, model).count() == 0
+
+
 def test_segments_are_maximal():
     scores = [(2, 3.0), (4, 2.5), (30, 4.0), (31, -6.0), (32, 4.0)]
     assert [(a, b) for a, b, _ in toxicity.maximal_segments(scores, 0.5)] == [(2, 4), (30, 30), (32, 32)]
