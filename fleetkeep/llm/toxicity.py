@@ -51,10 +51,6 @@ class ToxicityModel:
     decay: float
     rate: float
 
-    def word_score(self, word: str) -> float:
-        own = self.words.get(word)
-        return self.stems.get(word[:STEM_LETTERS], 0.0) if own is None else own
-
     def score(self, strongest: float, n_words: int) -> float:
         """Chance that none of ``CLEAN_DOCUMENTS`` clean texts of this length has so strong a passage."""
         expected = CLEAN_DOCUMENTS * self.rate * max(n_words, 1) * math.exp(-self.decay * strongest)
@@ -72,29 +68,31 @@ def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple
     lowers the sum by ``cost``.  Each segment has a positive sum, no segment can be
     extended or joined with the next for a higher one, and each is found in linear time.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum with it
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before it, sum with it, nearest earlier one that starts lower
     total, after = 0.0, 0
     for at, score in scores:
         total -= cost * (at - after)
         before, total, after = total, total + score - cost, at + 1
         if score <= cost:
             continue
-        first, low = at, before
-        while found:
+        first, low, k = at, before, len(found) - 1
+        while True:
             # Join with the nearest earlier segment that starts lower, if the sum has risen above its end.
-            k = len(found) - 1
+            # Segments between one and its own nearest lower one start too high and are passed over.
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, lower = found[k]
             del found[k:]
-        found.append((first, at, low, total))
-    return [(first, last, high - low) for first, last, low, high in found]
+            k = lower
+        found.append((first, at, low, total, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def _passages(model: ToxicityModel, words: list[str]) -> list[tuple[int, int, float]]:
-    scores = ((i, model.word_score(word)) for i, word in enumerate(words))
+    own, stems = model.words, model.stems
+    scores = ((i, own[word] if word in own else stems.get(word[:STEM_LETTERS], 0.0)) for i, word in enumerate(words))
     return maximal_segments([(i, score) for i, score in scores if score], COST_PER_WORD)
 
 
@@ -128,17 +126,19 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     def split(texts: pa.Array) -> pa.Array:
         return pa.array([words_of(value.as_py() or "") for value in texts], pa.list_(pa.string()))
 
-    counts = (sample.select("label", F.explode(split(F.col("text"))).alias("word"))
-              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas())
+    # Only common words and stems are fetched: a rare word scores as its stem, so its stem's counts stand for it.
+    words = (sample.select("label", F.explode(split(F.col("text"))).alias("word"))
+             .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    counts = (words.groupBy(F.substring("word", 1, STEM_LETTERS).alias("stem"), F.when(F.col("toxic") + F.col("clean") >= OWN_COUNT, F.col("word")).alias("word"))
+              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas())
     clean = counts["clean"].to_numpy(float)
     if not counts["toxic"].sum() or not clean.sum():
         return ToxicityModel({}, {}, 1.0, 1.0)
-    common = counts[counts["toxic"] + counts["clean"] >= OWN_COUNT].set_index("word")
-    stems = counts.groupby(counts["word"].str[:STEM_LETTERS])[["toxic", "clean"]].sum()
+    common = counts[counts["word"].notna()].set_index("word")
+    stems = counts.groupby("stem")[["toxic", "clean"]].sum()
     words, stems = (dict(zip(part.index, log_odds(part["toxic"].to_numpy(float), part["clean"].to_numpy(float)).tolist())) for part in (common, stems))
-    draft = ToxicityModel(words, stems, 1.0, 1.0)
-    scores = np.array([draft.word_score(word) for word in counts["word"]])
-    draft = replace(draft, decay=_decay(scores - COST_PER_WORD, clean / clean.sum()))
+    scores = np.array([words[word] if word in words else stems[stem] for stem, word in zip(counts["stem"], counts["word"])])
+    draft = ToxicityModel(words, stems, _decay(scores - COST_PER_WORD, clean / clean.sum()), 1.0)
     passages = find_passages(F.col("text"), draft)
     # Under the law, length * exp(-decay * strongest) of clean texts averages 1 / rate.
     mean = (sample.where("label = 0").select(passages.alias("p"))

@@ -60,6 +60,29 @@ def test_segments_are_maximal():
     assert toxicity.maximal_segments([], 0.5) == []
 
 
+def best_segments(steps, offset=0):
+    """The highest-scoring run, then those of what lies before and after it: all maximal segments."""
+    runs = [(sum(steps[a:b]), a, b) for a in range(len(steps)) for b in range(a + 1, len(steps) + 1)]
+    top, a, b = max(runs, default=(0, 0, 0))
+    if top <= 0:
+        return []
+    return best_segments(steps[:a], offset) + [(offset + a, offset + b - 1, top)] + best_segments(steps[b:], offset + b)
+
+
+def test_segments_equal_their_recursive_definition():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [(i, rng.choice((1, -1)) * (1 + rng.random())) for i in range(25) if rng.random() < 0.6]
+        steps = [dict(scores).get(i, 0.0) - 0.5 for i in range(25)]
+        found = toxicity.maximal_segments(scores, 0.5)
+        assert [(a, b) for a, b, _ in found] == [(a, b) for a, b, _ in best_segments(steps)]
+
+
+def test_many_separate_segments_take_linear_time():
+    falling = [(3 * i, 1.0) for i in range(300_000)]
+    assert len(toxicity.maximal_segments(falling, 0.5)) == 300_000
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_open(spark, docs):
     none = spark.createDataFrame([], "text string, label int")
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(none)).count() == docs.count()
