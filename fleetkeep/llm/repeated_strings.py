@@ -145,12 +145,13 @@ def _text_pieces(text: Column, grams: Column, crowded: Column, n: int) -> Column
 def _repeats_in(pieces: list[bytes], places: np.ndarray, n: int) -> list[list[tuple[int, int]]]:
     """For each piece, the spans that stand in another piece whose first place is earlier."""
     edges = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
-    depth = np.zeros(edges[-1] + 1, np.int64)
+    starts, stops = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for length, piece, offset in maximal_repeats(pieces, n):
-        later = places[piece] > places[piece].min()
-        start = edges[piece[later]] + offset[later]
-        np.add.at(depth, start, 1)
-        np.add.at(depth, start + length, -1)
+        own = places[piece]
+        later = own > own.min()
+        starts.append(edges[piece[later]] + offset[later])
+        stops.append(starts[-1] + length)
+    depth = np.bincount(np.concatenate(starts), minlength=edges[-1] + 1) - np.bincount(np.concatenate(stops), minlength=edges[-1] + 1)
     covered = np.concatenate(([False], np.cumsum(depth[:-1]) > 0, [False]))
     starts, stops = np.flatnonzero(~covered[:-1] & covered[1:]), np.flatnonzero(covered[:-1] & ~covered[1:])
     out = [[] for _ in pieces]
@@ -159,30 +160,41 @@ def _repeats_in(pieces: list[bytes], places: np.ndarray, n: int) -> list[list[tu
     return out
 
 
+def _search(grams: list[int], pieces: list[bytes], places: list[int], n: int) -> list[list[tuple[int, int]]]:
+    """``_repeats_in`` for pieces sorted by gram."""
+    spans = [[] for _ in pieces]
+    first = np.flatnonzero(np.concatenate(([True], np.diff(np.array(grams)) != 0)))
+    counts = np.diff(np.append(first, len(grams)))
+    longest = np.repeat(np.maximum.reduceat([len(piece) for piece in pieces], first), counts)
+    # A piece alone under its gram repeats as a whole or not at all.
+    several = np.repeat(counts > 1, counts)
+    # A suffix array takes more passes for longer pieces, which are few.
+    for chosen in (several & (longest <= 128), several & (longest > 128)):
+        at = np.flatnonzero(chosen)
+        for row, found in zip(at.tolist(), _repeats_in([pieces[i] for i in at.tolist()], np.array(places)[at], n)):
+            spans[row] = found
+    return spans
+
+
 def _owned(n: int):
-    """Compare distinct pieces, sorted by gram, and tell each one's first document what to keep of it."""
+    """Compare distinct pieces, sorted by gram, and tell each one's first document what to cut of it."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def search() -> pa.RecordBatch:
-            spans = [[] for _ in pieces]
-            counts = np.diff(np.flatnonzero(np.concatenate(([True], np.diff(np.array(grams)) != 0, [True]))))
-            # A piece alone under its gram repeats as a whole or not at all.
-            several = np.flatnonzero(np.repeat(counts, counts) > 1)
-            for row, found in zip(several.tolist(), _repeats_in([pieces[i] for i in several.tolist()], np.array(places)[several], n)):
-                spans[row] = [{"first": first, "after": after} for first, after in found]
+        def result() -> pa.RecordBatch:
+            spans = [[{"first": first, "after": after} for first, after in found] for found in _search(grams, pieces, places, n)]
             return pa.RecordBatch.from_pydict({"place": places, "piece": [hashlib.md5(piece).digest() for piece in pieces], "spans": spans}, OWNED_ARROW)
 
         grams, pieces, places, size = [], [], [], 0
         for batch in batches:
             for gram, piece, place in zip(*(column.to_pylist() for column in batch.columns)):
                 if size > SEARCH_BYTES and gram != grams[-1]:
-                    yield search()
+                    yield result()
                     grams, pieces, places, size = [], [], [], 0
                 grams.append(gram)
                 pieces.append(piece)
                 places.append(place)
                 size += len(piece)
         if pieces:
-            yield search()
+            yield result()
 
     return compare
 
@@ -192,16 +204,16 @@ OWNED_ARROW = pa.schema([
     ("place", pa.int64()), ("piece", pa.binary()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())])))])
 
 
-def _removed(text: Column, grams: Column, crowded: Column, owned: Column, n: int) -> Column:
-    """Byte spans to remove from a text: its pieces, but for what it owns of them."""
+def _removed(text: Column, grams: Column, crowded: Column, kept: Column, cut: Column, n: int) -> Column:
+    """Byte spans to remove from a text: its pieces, but for those ``kept`` whole and those ``cut`` in part."""
     @F.arrow_udf("array<struct<first: int, after: int>>")
     def removed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             out = []
-            for data, edges, (own, split, kept) in _chunked(*batch):
+            for data, edges, (own, split, kept, cut) in _chunked(*batch):
                 raw = data.tobytes()
                 for t, rows in enumerate(_wanted(data, edges, own, split, n)):
-                    mine = {piece["piece"]: piece["spans"] for piece in kept[t] or ()}
+                    mine = dict.fromkeys(kept[t] or (), ()) | {part["piece"]: part["spans"] for part in cut[t] or ()}
                     edge, spans = int(edges[t]), []
                     for _, at, size in rows:
                         parts = mine.get(hashlib.md5(raw[edge + at:edge + at + size]).digest())
@@ -209,7 +221,7 @@ def _removed(text: Column, grams: Column, crowded: Column, owned: Column, n: int
                     out.append([{"first": first, "after": after} for first, after in _joined(spans)])
             yield pa.array(out, OWNED_ARROW.field("spans").type)
 
-    return removed(text, grams, crowded, owned)
+    return removed(text, grams, crowded, kept, cut)
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -247,8 +259,9 @@ def mark_repeated(docs: DataFrame, n: int = STRING_BYTES) -> DataFrame:
     pieces = (texts.join(suspects, "place").select("place", F.explode(_text_pieces(F.col("text"), F.col("grams"), F.col("crowded"), n)).alias("p"))
               .groupBy("p.gram", "p.piece").agg(F.min("place").alias("place")))
     owned = (pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_owned(n), OWNED)
-             .groupBy("place").agg(F.collect_list(F.struct("piece", "spans")).alias("owned")))
-    spans = F.when(F.col("is_first"), F.when(F.col("grams").isNotNull(), _removed(F.col("text"), F.col("grams"), F.col("crowded"), F.col("owned"), n)))
+             .groupBy("place").agg(F.collect_list(F.when(F.size("spans") == 0, F.col("piece"))).alias("kept"),
+                                   F.collect_list(F.when(F.size("spans") > 0, F.struct("piece", "spans"))).alias("cut")))
+    spans = F.when(F.col("is_first"), F.when(F.col("grams").isNotNull(), _removed(F.col("text"), F.col("grams"), F.col("crowded"), F.col("kept"), F.col("cut"), n)))
     whole = F.when(~F.col("is_first") & (F.octet_length("text") >= n), F.array(F.struct(F.lit(0).alias("first"), F.octet_length("text").alias("after"))))
     return docs.join(suspects, "place", "left").join(owned, "place", "left").select("doc_id", "text", F.coalesce(spans, whole, F.array()).alias("spans"))
 
