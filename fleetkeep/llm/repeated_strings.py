@@ -29,6 +29,10 @@ CROWDED_TEXTS = 5_000
 #: Bytes of pieces whose repeats are searched at a time; the pieces of one gram stay together.
 SEARCH_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 19
+#: Distinct pieces a task remembers, to send each of them on once.
+REMEMBERED = 200_000
+#: Grams keep 48 of 64 bits, to shuffle less; two that fall together are only compared in vain.
+SPARE_BITS = np.uint64(16)
 LAST = (1 << 63) - 1
 
 
@@ -73,7 +77,7 @@ def find_pieces(data: np.ndarray, edges: np.ndarray, n: int) -> tuple[np.ndarray
     change = np.flatnonzero((lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1])) + 1
     start, stop = np.concatenate(([0], change)), np.concatenate((change, [len(lowest)]))
     start, stop = start[whole[start]], stop[whole[start]]
-    return lowest[start], np.searchsorted(edges, start, side="right") - 1, start, stop - 1
+    return lowest[start] >> SPARE_BITS, np.searchsorted(edges, start, side="right") - 1, start, stop - 1
 
 
 def _text_grams(text: Column, n: int) -> Column:
@@ -110,7 +114,7 @@ def _wanted(data: np.ndarray, edges: np.ndarray, grams: list, crowded: list, n:
         many = np.isin(code[at], split or [])
         for key, start, stop, single in zip(code[at].tolist(), first[at].tolist(), last[at].tolist(), many.tolist()):
             if single:
-                hashes = _grams(data[start:stop + n], n).astype(np.int64).tolist()
+                hashes = (_grams(data[start:stop + n], n) >> SPARE_BITS).tolist()
                 out[t] += [(h, start + i - int(edges[t]), n) for i, h in enumerate(hashes)]
             else:
                 out[t].append((key, start - int(edges[t]), stop - start + n))
@@ -125,21 +129,34 @@ def _chunked(texts: pa.Array, *columns: pa.Array) -> Iterator[tuple[np.ndarray,
         first += len(edges) - 1
 
 
-def _text_pieces(text: Column, grams: Column, crowded: Column, n: int) -> Column:
-    @F.arrow_udf("array<struct<gram: bigint, piece: binary>>")
-    def pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            codes, found, ends = [], [], [0]
-            for data, edges, (own, split) in _chunked(*batch):
-                raw = data.tobytes()
-                for edge, rows in zip(edges.tolist(), _wanted(data, edges, own, split, n)):
-                    codes += [gram for gram, _, _ in rows]
-                    found += [raw[edge + at:edge + at + size] for _, at, size in rows]
-                    ends.append(len(codes))
-            rows = pa.StructArray.from_arrays([pa.array(codes, pa.int64()), pa.array(found, pa.binary())], ["gram", "piece"])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+PIECES = "gram bigint, piece binary, place bigint, at int"
+
 
-    return pieces(text, grams, crowded)
+def _pieces(n: int):
+    """The suspicious pieces of texts, from their ``place``, ``text``, ``grams`` and ``crowded`` grams.
+
+    A piece that a task has sent on is sent again only for an earlier place, so a passage
+    of very many texts costs little to shuffle.
+    """
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
+        for batch in batches:
+            places, texts, grams, crowded = batch.columns
+            for data, edges, (place, own, split) in _chunked(texts, places, grams, crowded):
+                raw, out = data.tobytes(), []
+                for edge, doc, rows in zip(edges.tolist(), place, _wanted(data, edges, own, split, n)):
+                    for gram, at, size in rows:
+                        piece = raw[edge + at:edge + at + size]
+                        if doc < sent.get(piece, LAST + 1):
+                            sent[piece] = doc
+                            out.append((gram, piece, doc, at))
+                if len(sent) > REMEMBERED:
+                    sent.clear()
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), (pa.int64(), pa.binary(), pa.int64(), pa.int32()))],
+                                                     ["gram", "piece", "place", "at"])
+
+    return pieces
 
 
 def _repeats_in(pieces: list[bytes], places: np.ndarray, n: int) -> list[list[tuple[int, int]]]:
@@ -176,22 +193,34 @@ def _search(grams: list[int], pieces: list[bytes], places: list[int], n: int) ->
     return spans
 
 
+OWNED = "place bigint, at int, size int, spans array<struct<first: int, after: int>>"
+OWNED_ARROW = pa.schema([
+    ("place", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())])))])
+
+
 def _owned(n: int):
-    """Compare distinct pieces, sorted by gram, and tell each one's first document what to cut of it."""
+    """Compare pieces sorted by gram, and tell the first document of each one what to cut of it."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
+            places, at = zip(*firsts)
             spans = [[{"first": first, "after": after} for first, after in found] for found in _search(grams, pieces, places, n)]
-            return pa.RecordBatch.from_pydict({"place": places, "piece": [hashlib.md5(piece).digest() for piece in pieces], "spans": spans}, OWNED_ARROW)
+            return pa.RecordBatch.from_pydict({"place": places, "at": at, "size": [len(piece) for piece in pieces], "spans": spans}, OWNED_ARROW)
 
-        grams, pieces, places, size = [], [], [], 0
+        grams, pieces, firsts, size, known = [], [], [], 0, {}
         for batch in batches:
-            for gram, piece, place in zip(*(column.to_pylist() for column in batch.columns)):
-                if size > SEARCH_BYTES and gram != grams[-1]:
-                    yield result()
-                    grams, pieces, places, size = [], [], [], 0
+            for gram, piece, place, at in zip(*(column.to_pylist() for column in batch.columns)):
+                if grams and gram != grams[-1]:
+                    known = {}
+                    if size > SEARCH_BYTES:
+                        yield result()
+                        grams, pieces, firsts, size = [], [], [], 0
+                row = known.setdefault(piece, len(pieces))
+                if row < len(pieces):
+                    firsts[row] = min(firsts[row], (place, at))
+                    continue
                 grams.append(gram)
                 pieces.append(piece)
-                places.append(place)
+                firsts.append((place, at))
                 size += len(piece)
         if pieces:
             yield result()
@@ -199,11 +228,6 @@ def _owned(n: int):
     return compare
 
 
-OWNED = "place bigint, piece binary, spans array<struct<first: int, after: int>>"
-OWNED_ARROW = pa.schema([
-    ("place", pa.int64()), ("piece", pa.binary()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())])))])
-
-
 def _removed(text: Column, grams: Column, crowded: Column, kept: Column, cut: Column, n: int) -> Column:
     """Byte spans to remove from a text: its pieces, but for those ``kept`` whole and those ``cut`` in part."""
     @F.arrow_udf("array<struct<first: int, after: int>>")
@@ -213,10 +237,12 @@ def _removed(text: Column, grams: Column, crowded: Column, kept: Column, cut: Co
             for data, edges, (own, split, kept, cut) in _chunked(*batch):
                 raw = data.tobytes()
                 for t, rows in enumerate(_wanted(data, edges, own, split, n)):
-                    mine = dict.fromkeys(kept[t] or (), ()) | {part["piece"]: part["spans"] for part in cut[t] or ()}
                     edge, spans = int(edges[t]), []
+                    # Where a piece starts and its size share one long.  A piece may stand in its first document more than once.
+                    mine = {raw[edge + (p >> 32):edge + (p >> 32) + (p & 0xFFFFFFFF)]: () for p in kept[t] or ()}
+                    mine |= {raw[edge + p["at"]:edge + p["at"] + p["size"]]: p["spans"] for p in cut[t] or ()}
                     for _, at, size in rows:
-                        parts = mine.get(hashlib.md5(raw[edge + at:edge + at + size]).digest())
+                        parts = mine.get(raw[edge + at:edge + at + size])
                         spans += [(at, at + size)] if parts is None else [(at + p["first"], at + p["after"]) for p in parts]
                     out.append([{"first": first, "after": after} for first, after in _joined(spans)])
             yield pa.array(out, OWNED_ARROW.field("spans").type)
@@ -240,30 +266,32 @@ def mark_repeated(docs: DataFrame, n: int = STRING_BYTES) -> DataFrame:
     A span is covered by strings of ``n`` bytes that also start in a document with a smaller
     ``doc_id``; overlaps count, and strings are judged on the texts as given.  Spans have a
     ``first`` byte and the one ``after`` them.  Rows with the same id leave each other
-    alone.  A row without an id comes after all others, and such rows leave each other
-    alone too.  A null text is empty.
+    alone.  A row without an id (or with the greatest long as one) comes after all others,
+    and such rows leave each other alone too.  A null text is empty.
     """
     place = F.coalesce("doc_id", F.lit(LAST))
-    docs = docs.select(place.alias("place"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Every branch of the plan needs these two columns alone, so all share one shuffle of the texts.
+    docs = docs.select(place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     # Of equal texts only the first is searched; the others go as a whole.
     firsts = (docs.groupBy(F.unhex(F.md5("text")).alias("digest")).agg(F.min("place").alias("place"))
               .groupBy("place").agg(F.collect_list("digest").alias("digests")))
     docs = docs.join(firsts, "place", "left").select(
-        "place", "doc_id", "text", F.coalesce(F.array_contains("digests", F.unhex(F.md5("text"))), F.lit(False)).alias("is_first"))
+        "place", "text", F.coalesce(F.array_contains("digests", F.unhex(F.md5("text"))), F.lit(False)).alias("is_first"))
     texts = docs.where("is_first").select("place", "text")
     grams = texts.select("place", F.explode(_text_grams(F.col("text"), n)).alias("gram"))
     # The join goes by the inverted gram.  That gives it a shuffle of its own, which Spark can split where a gram has very many rows.
     again = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(F.bitwise_not("gram").alias("again"), "texts")
     suspects = (grams.join(again, F.bitwise_not("gram") == F.col("again")).groupBy("place")
                 .agg(F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("texts") > CROWDED_TEXTS, F.col("gram"))).alias("crowded")))
-    pieces = (texts.join(suspects, "place").select("place", F.explode(_text_pieces(F.col("text"), F.col("grams"), F.col("crowded"), n)).alias("p"))
-              .groupBy("p.gram", "p.piece").agg(F.min("place").alias("place")))
+    pieces = texts.join(suspects, "place").select("place", "text", "grams", "crowded").mapInArrow(_pieces(n), PIECES)
+    whole = F.shiftleft(F.col("at").cast("long"), 32) + F.col("size")
     owned = (pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_owned(n), OWNED)
-             .groupBy("place").agg(F.collect_list(F.when(F.size("spans") == 0, F.col("piece"))).alias("kept"),
-                                   F.collect_list(F.when(F.size("spans") > 0, F.struct("piece", "spans"))).alias("cut")))
+             .groupBy("place").agg(F.collect_list(F.when(F.size("spans") == 0, whole)).alias("kept"),
+                                   F.collect_list(F.when(F.size("spans") > 0, F.struct("at", "size", "spans"))).alias("cut")))
     spans = F.when(F.col("is_first"), F.when(F.col("grams").isNotNull(), _removed(F.col("text"), F.col("grams"), F.col("crowded"), F.col("kept"), F.col("cut"), n)))
     whole = F.when(~F.col("is_first") & (F.octet_length("text") >= n), F.array(F.struct(F.lit(0).alias("first"), F.octet_length("text").alias("after"))))
-    return docs.join(suspects, "place", "left").join(owned, "place", "left").select("doc_id", "text", F.coalesce(spans, whole, F.array()).alias("spans"))
+    return docs.join(suspects, "place", "left").join(owned, "place", "left").select(
+        F.when(F.col("place") < LAST, F.col("place")).alias("doc_id"), "text", F.coalesce(spans, whole, F.array()).alias("spans"))
 
 
 def cut_digest(text: Column, spans: Column) -> Column:
