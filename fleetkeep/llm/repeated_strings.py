@@ -27,10 +27,12 @@ GRAM_BYTES = 16
 #: Grams found in more texts than this are split into strings of exactly ``n`` bytes.
 CROWDED_TEXTS = 5_000
 #: Bytes of pieces whose repeats are searched at a time; the pieces of one gram stay together.
-SEARCH_BYTES = 1 << 20
+SEARCH_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 19
 #: Distinct pieces a task remembers, to send each of them on once.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
+#: A piece goes on for long only where a text repeats itself; it is split after this many strings.
+PIECE_STRINGS = 256
 #: Grams keep 48 of 64 bits, to shuffle less; two that fall together are only compared in vain.
 SPARE_BITS = np.uint64(16)
 LAST = (1 << 63) - 1
@@ -77,6 +79,10 @@ def find_pieces(data: np.ndarray, edges: np.ndarray, n: int) -> tuple[np.ndarray
     change = np.flatnonzero((lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1])) + 1
     start, stop = np.concatenate(([0], change)), np.concatenate((change, [len(lowest)]))
     start, stop = start[whole[start]], stop[whole[start]]
+    parts = -(-(stop - start) // PIECE_STRINGS)
+    skipped = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * PIECE_STRINGS
+    start, stop = np.repeat(start, parts) + skipped, np.repeat(stop, parts)
+    stop = np.minimum(stop, start + PIECE_STRINGS)
     return lowest[start] >> SPARE_BITS, np.searchsorted(edges, start, side="right") - 1, start, stop - 1
 
 
@@ -162,13 +168,16 @@ def _pieces(n: int):
 def _repeats_in(pieces: list[bytes], places: np.ndarray, n: int) -> list[list[tuple[int, int]]]:
     """For each piece, the spans that stand in another piece whose first place is earlier."""
     edges = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
-    starts, stops = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # The longest string from each place that an earlier piece holds.  Text that repeats
+    # itself has very many repeats at the same places, so they are not kept one by one.
+    longest = np.zeros(edges[-1] + 1, np.int64)
     for length, piece, offset in maximal_repeats(pieces, n):
         own = places[piece]
         later = own > own.min()
-        starts.append(edges[piece[later]] + offset[later])
-        stops.append(starts[-1] + length)
-    depth = np.bincount(np.concatenate(starts), minlength=edges[-1] + 1) - np.bincount(np.concatenate(stops), minlength=edges[-1] + 1)
+        at = edges[piece[later]] + offset[later]
+        longest[at] = np.maximum(longest[at], length)
+    starts = np.flatnonzero(longest)
+    depth = np.bincount(starts, minlength=edges[-1] + 1) - np.bincount(starts + longest[starts], minlength=edges[-1] + 1)
     covered = np.concatenate(([False], np.cumsum(depth[:-1]) > 0, [False]))
     starts, stops = np.flatnonzero(~covered[:-1] & covered[1:]), np.flatnonzero(covered[:-1] & ~covered[1:])
     out = [[] for _ in pieces]

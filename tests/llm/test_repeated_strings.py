@@ -39,7 +39,7 @@ def test_removal_equals_looking_up_every_string(spark, docs, monkeypatch, crowde
     passage = "".join(rng.choice("abcdé ") for _ in range(120))
     rows += [(9000 + i, "".join(rng.choice("xyz") for _ in range(i)) + passage[i:i + 60 + i] + str(i) * 30) for i in range(40)]
     rows += [(2, passage), (2, passage), (2, passage + "!"), (None, passage), (None, "?" + passage), (8000, "-" * 3000), (8001, "=" + "-" * 70), (8002, "-" * 49),
-             (8003, "-" * 50), (8004, "\x00" * 60), (8005, "a" + "\x00" * 55), (8006, None), (8007, "")]
+             (8003, "-" * 50), (8004, "\x00" * 60), (8005, "a" + "\x00" * 55), (8006, None), (8007, ""), (8008, "-=" * 9000), (8009, "=-" * 7000 + "?")]
     rng.shuffle(rows)
     table = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, place int").repartition(6)
     marked = repeated_strings.mark_repeated(table)
