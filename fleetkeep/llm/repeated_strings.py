@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetkeep.llm.suffix_repeats import maximal_repeats
@@ -26,6 +26,9 @@ STRING_BYTES = 50
 GRAM_BYTES = 16
 #: Grams found in more texts than this are split into strings of exactly ``n`` bytes.
 CROWDED_TEXTS = 5_000
+#: One in so many texts tells which grams are common, and so many grams are taken for common at most.
+SAMPLE_SHARE = 64
+MAX_COMMON = 100_000
 #: Bytes of pieces whose repeats are searched at a time; the pieces of one gram stay together.
 SEARCH_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 19
@@ -269,6 +272,17 @@ def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+def _common_grams(docs: DataFrame, n: int) -> DataFrame:
+    """Grams that a sample of texts finds in very many of them, to spread their rows; at most ``MAX_COMMON``.
+
+    Whether a gram is among them changes how its pieces are compared, not what is found.
+    """
+    sample = docs.where(F.pmod(F.xxhash64("place"), F.lit(SAMPLE_SHARE)) == 0)
+    return (sample.select(F.explode(_text_grams(F.col("text"), n)).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
+            .where(F.col("texts") > CROWDED_TEXTS // SAMPLE_SHARE).orderBy(F.desc("texts"), "gram").limit(MAX_COMMON)
+            .select("gram", F.lit(True).alias("common")))
+
+
 def mark_repeated(docs: DataFrame, n: int = STRING_BYTES) -> DataFrame:
     """Every row's ``doc_id`` and ``text`` with the byte ``spans`` that an earlier document holds too.
 
@@ -281,17 +295,19 @@ def mark_repeated(docs: DataFrame, n: int = STRING_BYTES) -> DataFrame:
     place = F.coalesce("doc_id", F.lit(LAST))
     # Every branch of the plan needs these two columns alone, so all share one shuffle of the texts.
     docs = docs.select(place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    common = _common_grams(docs, n)
     # Of equal texts only the first is searched; the others go as a whole.
     firsts = (docs.groupBy(F.unhex(F.md5("text")).alias("digest")).agg(F.min("place").alias("place"))
               .groupBy("place").agg(F.collect_list("digest").alias("digests")))
     docs = docs.join(firsts, "place", "left").select(
         "place", "text", F.coalesce(F.array_contains("digests", F.unhex(F.md5("text"))), F.lit(False)).alias("is_first"))
     texts = docs.where("is_first").select("place", "text")
-    grams = texts.select("place", F.explode(_text_grams(F.col("text"), n)).alias("gram"))
-    # The join goes by the inverted gram.  That gives it a shuffle of its own, which Spark can split where a gram has very many rows.
-    again = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(F.bitwise_not("gram").alias("again"), "texts")
-    suspects = (grams.join(again, F.bitwise_not("gram") == F.col("again")).groupBy("place")
-                .agg(F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("texts") > CROWDED_TEXTS, F.col("gram"))).alias("crowded")))
+    grams = texts.select("place", F.explode(_text_grams(F.col("text"), n)).alias("gram")).join(F.broadcast(common), "gram", "left")
+    # Common grams need no counting, so they are dealt over all tasks.
+    dealt = F.when(F.col("common"), F.col("place") % SAMPLE_SHARE ** 2).otherwise(0)
+    counted = grams.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("gram", dealt))).where("common OR texts > 1")
+    crowded = F.col("common") | (F.col("texts") > CROWDED_TEXTS)
+    suspects = counted.groupBy("place").agg(F.collect_set("gram").alias("grams"), F.collect_set(F.when(crowded, F.col("gram"))).alias("crowded"))
     pieces = texts.join(suspects, "place").select("place", "text", "grams", "crowded").mapInArrow(_pieces(n), PIECES)
     whole = F.shiftleft(F.col("at").cast("long"), 32) + F.col("size")
     owned = (pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_owned(n), OWNED)
