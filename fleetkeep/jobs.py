@@ -1,8 +1,8 @@
 """One entry point per job: ``job(spark, root, **params) -> DataFrame``.
 
 ``root`` is a folder holding the fleet's tables as ``<name>.parquet``.  Each job
-reads only the tables it needs and returns a lazy DataFrame; nothing is
-collected to the driver.
+reads only the tables it needs and returns a DataFrame.  Jobs that store something do so
+at once; only small facts, such as names and types of columns, reach the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from fleetkeep.operators import settings as st
 from fleetkeep.plans import backup as bkp
 from fleetkeep.plans import fleet
 from fleetkeep.plans import migrate as mig
+from fleetkeep.plans import refresh
 from fleetkeep.plans import upgrades as up
 from fleetkeep.session import fresh_folder
 from fleetkeep.sources import archives as arc
@@ -252,6 +253,11 @@ def load_seed_folder(spark, root, table="llx_item", out=None):
     return rows
 
 
+def refresh_fleet_tables(spark, root, out=None):
+    """Fleet-wide typed tables from the newest dump of every database, written below ``out``."""
+    return refresh.refresh_fleet_tables(_t(spark, root, "dump_lines"), out or fresh_folder(spark, "refresh"))
+
+
 def seed_script_statements(spark, root):
     return scripts.seed_script_statements(_t(spark, root, "dump_lines"))
 

@@ -68,6 +68,58 @@ def migrate_tables(tables: Tables, steps: list[Step], versions: DataFrame, root:
     return current, log
 
 
+# A step of ``migrate_deployments`` may return a table of this name: instance_id and error of
+# every deployment that it failed for.
+ERRORS = "errors"
+
+
+def migrate_deployments(tables: Tables, steps: list[Step], versions: DataFrame, folder: str) -> tuple[Tables, DataFrame]:
+    """Run ``steps`` for many deployments, each of which succeeds or fails by itself.
+
+    Only rows of the deployments in ``versions`` are read by the steps, and only tables that
+    a step replaced are written.  A deployment that a step reports in ``ERRORS`` takes part
+    in no later step and gets back its rows from before the migration; one row is enough,
+    and of several the smallest text is kept.  If a step itself raises, it has failed for all
+    deployments left, and the exception is the reason.
+
+    Returns the tables and a log below ``folder``: instance_id, step, status (``ok``,
+    ``failed`` or ``not_run``) and error.
+    """
+    spark = versions.sparkSession
+    versions.write.parquet(f"{folder}/versions")
+    left = versions = spark.read.parquet(f"{folder}/versions")
+    ids = versions.select("instance_id")
+    snapshot = _materialize({name: df.join(ids, "instance_id", "left_semi").select(df.columns) for name, df in tables.items()}, f"{folder}/snapshot")
+    current = dict(snapshot)
+    for number, step in enumerate(steps, start=1):
+        try:
+            after = dict(step(current, left))
+            errors = after.pop(ERRORS, None)
+            after = _materialize({name: df for name, df in after.items() if df is not current.get(name)}, f"{folder}/step-{number}")
+            if errors is not None:
+                errors = _materialize({ERRORS: errors.groupBy("instance_id").agg(F.min("error").alias("error"))}, f"{folder}/step-{number}")[ERRORS]
+            current.update(after)
+        except Exception as error:
+            errors = ids.withColumn("error", F.lit(f"{type(error).__name__}: {error}"))
+        if errors is None:
+            log = left.select("instance_id", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error"))
+        else:
+            log = left.select("instance_id").join(errors.withColumn("failed", F.lit(True)), "instance_id", "left").select(
+                "instance_id", F.when(F.col("failed"), "failed").otherwise("ok").alias("status"), "error")
+        log.write.parquet(f"{folder}/log/step={number}")
+        left = left.join(spark.read.parquet(f"{folder}/log/step={number}").where("status = 'ok'"), "instance_id", "left_semi")
+    log = spark.read.schema("instance_id long, status string, error string, step int").parquet(f"{folder}/log")
+    failed = log.where("status = 'failed'")
+    out = {}
+    for name, df in tables.items():
+        parts = [df.join(ids, "instance_id", "left_anti"), current[name].join(failed, "instance_id", "left_anti"), snapshot[name].join(failed, "instance_id", "left_semi")]
+        rested, moved, returned = (part.select(df.columns) for part in parts)
+        out[name] = rested.unionByName(moved).unionByName(returned)
+    later = failed.select("instance_id", F.explode(F.filter(F.array(*map(F.lit, range(1, len(steps) + 1))), lambda s: s > F.col("step"))).alias("step"),
+                          F.lit("not_run").alias("status"))
+    return out, log.unionByName(later, allowMissingColumns=True).select("instance_id", "step", "status", "error")
+
+
 # --- the standard upgrade steps ------------------------------------------------------------
 
 def stamp_target_step(tables: Tables, versions: DataFrame) -> Tables:
