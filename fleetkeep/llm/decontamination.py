@@ -75,7 +75,7 @@ def scan_text(automaton: ahocorasick.Automaton | None, text: str) -> dict:
             spans.pop()
         spans.append([first, last])
     places = [m.span() for m in _WORD.finditer(text)] if spans else []
-    return {"n_words": n_words, "items": sorted(items),
+    return {"n_words": n_words, "items": sorted(items, key=lambda item: (item is None, item)),
             "spans": [{"first": a, "last": b, "start": places[a][0], "end": places[b][1]} for a, b in spans]}
 
 
@@ -107,7 +107,8 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, text: Column, name: str
     """Add a column with what ``find_passages`` finds of a whole benchmark.
 
     A benchmark that fills several automata is scanned for by each in turn; spans found
-    by different ones may overlap.  Null texts and an empty benchmark give no hits.
+    by different ones may overlap.  Null texts and an empty benchmark give no hits.  Items
+    without an id count as one, listed last.
     """
     found = None
     for items in _slices(benchmark):

@@ -89,7 +89,8 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     ``docs`` has ``doc_id``, ``source`` and ``text``.  The mix has the columns of ``docs``
     and ``copy`` (from 1), ``shard`` and ``position``, by which a shard's documents are
     shuffled.  A document is taken at most three times; one without words may be left
-    out.  The same ids, sizes and seed give the same mix.
+    out.  The same ids, sizes and seed give the same mix.  Columns of ``docs`` named like
+    the three new ones are replaced.
     """
     shared_root(docs.sparkSession)
     sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
@@ -118,8 +119,12 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     shuffled = Window.partitionBy("no").orderBy(F.xxhash64("no", "block", "copy", F.lit(seed + 2)), "block", "copy")
     draws = _dealt(whole.unionByName(partly).withColumn("rank", F.row_number().over(shuffled).cast("long")).checkpoint(), seed)
     taken = draws.select(F.col("no").alias("_no"), F.col("block").alias("_block"), "copy", "shard", "upto")
-    mix = (in_blocks(docs).join(taken, ["_no", "_block"]).where("upto IS NULL OR _order <= upto")
-           .withColumn("position", F.xxhash64("doc_id", "copy", F.lit(seed + 3))).select(*docs.columns, "copy", "shard", "position"))
+    # Own names for the columns carried along, so that none clashes with those used here.
+    kept = [name for name in docs.columns if name.lower() not in ("copy", "shard", "position")]
+    carried = docs.select("doc_id", "source", *(docs[f"`{name}`"].alias(f"_kept{i}") for i, name in enumerate(kept)))
+    mix = (in_blocks(carried).join(taken, ["_no", "_block"]).where("upto IS NULL OR _order <= upto")
+           .withColumn("position", F.xxhash64("doc_id", "copy", F.lit(seed + 3)))
+           .select(*(F.col(f"_kept{i}").alias(name) for i, name in enumerate(kept)), "copy", "shard", "position"))
     wanted = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return mix, sizes.join(wanted, sizes["source"].eqNullSafe(wanted["_source"])).drop("_source")
 

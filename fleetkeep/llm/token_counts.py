@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from fleetkeep.sources.tables import read_table
 #: The public split pattern that belongs to the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: White space as the pattern knows it.  The tokenizer's search runs out of stack on very long runs of it.
+SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(SPACE + "{10000,}")
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -29,6 +33,20 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def encoded_length(encoding: tiktoken.Encoding, text: str, long_space: re.Pattern = LONG_SPACE) -> int:
+    """Number of tokens of a text, with long runs of white space encoded apart.
+
+    Such a run is one piece for the encoding, but for its last character if more text
+    follows, which belongs to what follows.
+    """
+    total = at = 0
+    for run in long_space.finditer(text):
+        total += len(encoding.encode_ordinary(text[at:run.start()]))
+        at = run.end() - (run.end() < len(text))
+        total += len(encoding._encode_single_piece(text[run.start():at]))
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Length of a text in tokens; a null or empty text has none.
 
@@ -38,9 +56,9 @@ def token_count(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = load_encoding(shared.value).encode_ordinary
+        encoding = load_encoding(shared.value)
         for batch in batches:
-            yield pa.array([len(encode(value.as_py() or "")) for value in batch], pa.int64())
+            yield pa.array([encoded_length(encoding, value.as_py() or "") for value in batch], pa.int64())
 
     return count(text)
 

@@ -1,7 +1,10 @@
 """Chat examples, token histograms and URL filters over made-up rows."""
 
+import base64
 import datetime as dt
 import hashlib
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,16 @@ def test_token_counts_match_the_encoding(docs):
     assert all(r.n == len((r.text or "").encode()) for r in found)
 
 
+def test_long_white_space_is_counted_like_any_other():
+    pieces = [bytes([i]) for i in range(256)] + [b"  ", b"    ", b" a", b"\n\n", b"  \n"]
+    encoding = token_counts.load_encoding(b"\n".join(base64.b64encode(piece) + b" %d" % i for i, piece in enumerate(pieces)))
+    rng = random.Random(3)
+    for _ in range(500):
+        text = "".join(rng.choice(("a", "b", " ", "  ", "   ", "\n", "\u2003", "7", ".", "'s")) for _ in range(rng.randrange(30)))
+        assert token_counts.encoded_length(encoding, text, re.compile(token_counts.SPACE + "{2,}")) == len(encoding.encode_ordinary(text)), repr(text)
+    assert token_counts.encoded_length(encoding, "b" + " " * 2_000_001 + "a") == 500_002
+
+
 def day(n):
     return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
 
@@ -72,3 +85,31 @@ def test_captures_are_judged_by_the_lists_of_their_time(spark, url, at, blocked)
     entries = spark.createDataFrame(ENTRIES, "address string, action string, listed_at timestamp")
     assert [r.blocked for r in url_filters.filter_captures(captures, entries).collect()] == [blocked]
     assert [r.blocked for r in url_filters.filter_captures(captures, entries.limit(0)).collect()] == [False]
+
+
+def _blocked(url, at, entries):
+    """Whether a URL is blocked, by trying every entry."""
+    match = re.match(r"\w+://([^/?#]+)([^?#]*)", url.lower())
+    host, path = match[1], [part for part in match[2].split("/") if part]
+    best = None
+    for address in {e[0].lower() for e in entries}:
+        listed, *folders = address.split("/")
+        if (host == listed or (host.endswith("." + listed) and not folders)) and path[:len(folders)] == folders:
+            past = [(e[2], e[1]) for e in entries if e[0].lower() == address and e[2] <= at]
+            latest = max((when for when, _ in past), default=None)
+            action = min((a for when, a in past if when == latest), default="remove")
+            if action != "remove":
+                best = max(best or (0, 0, ""), (len(folders), len(listed), action))
+    return bool(best) and best[2] == "block"
+
+
+def test_captures_agree_with_trying_every_entry(spark):
+    rng = random.Random(8)
+    hosts, folders = ["a.com", "b.a.com", "c.b.a.com", "com", "d.net"], ["", "/X", "/x/y", "/x/Y/z", "/q"]
+    entries = [(rng.choice(hosts) + rng.choice(folders), rng.choice(["block", "allow", "remove"]), day(rng.randrange(30))) for _ in range(60)]
+    captures = [(rng.choice([None, rng.randrange(9)]), f"http://{rng.choice(hosts)}{rng.choice(folders)}{rng.choice(['', '/', '/w', '?x/y'])}", day(rng.randrange(40)))
+                for _ in range(300)]
+    captures.append((1, "http://a.com/" + "x/" * 20_000, day(35)))
+    found = url_filters.filter_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+                                        spark.createDataFrame(entries, "address string, action string, listed_at timestamp")).collect()
+    assert sorted(((r.page_id or -1, r.url, r.fetched_at, r.blocked) for r in found)) == sorted((i or -1, url, at, _blocked(url, at, entries)) for i, url, at in captures)

@@ -152,7 +152,7 @@ def test_benchmark_passages_are_found_with_their_places(spark, docs, monkeypatch
     token = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     texts = {r.doc_id: r.text for r in docs.collect()}
     source = sorted((t for t in texts.values() if t and 300 < len(t) < 2000))
-    items = [(1, source[0][20:200]), (2, source[1].replace(" ", ", ").upper()), (3, None), (4, "..."), (10, "ka lo"), (11, source[0][20:200]), (5, "zz " * 12)]
+    items = [(1, source[0][20:200]), (2, source[1].replace(" ", ", ").upper()), (3, None), (4, "..."), (10, "ka lo"), (11, source[0][20:200]), (None, source[0][20:200]), (5, "zz " * 12)]
     expected = {}
     windows = defaultdict(set)
     for item, text in items:
@@ -220,6 +220,10 @@ def test_a_mix_takes_sources_to_their_targets(docs, no_docs, monkeypatch):
     again, _ = mixing.mix_sources(docs.repartition(3))
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
     assert mixing.mix_shards(no_docs).count() == 0
+    # A mix can be mixed again, also with columns named like those used inside.
+    second = mixing.mix_shards(docs.select("*", *(F.lit(7).alias(name) for name in ("copy", "shard", "upto", "_no", "_block", "no"))))
+    assert second.columns == [*docs.columns, "upto", "_no", "_block", "no", "copy", "shard", "position"]
+    assert sorted((r.doc_id, r.copy, r.shard, r.upto) for r in second.collect()) == sorted((r.doc_id, r.copy, r.shard, 7) for r in rows)
 
 
 def test_shards_split_all_blocks():
