@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetkeep.plans import backup as bkp
@@ -121,3 +122,31 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     handle(files, 0)
     rows = backup_stream.archived_records(spark, out).collect()
     assert sorted(r.file_id for r in rows) == [100, 101, 102, 103, 104]
+
+
+def test_files_are_restored_as_they_had_arrived_by_a_moment(spark, tmp_path):
+    # Made-up versions of files: (file_id, deployment, path, content, changed on day, arrived on day).
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    rows = [(1, 1, "a", b"first", 1, 1), (2, 1, "a", b"second", 2, 5), (3, 1, "A", b"", 1, 2), (4, 1, ".h/_x", b"h", 3, 3), (5, 2, "a", b"late", 0, 6), (6, 2, "a", b"tie", 0, 6),
+            (7, 1, "a", b"older, arrived last", 0, 9)]
+    schema = "file_id long, instance_id long, path string, content binary, modified_at timestamp, arrived_at timestamp"
+    files = spark.createDataFrame([(*r[:4], day(r[4]), day(r[5])) for r in rows], schema)
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    for part, checkpoint in ((files.where("file_id < 4"), "c"), (files.where("file_id >= 4"), "c"), (files.where("file_id = 2"), "c")):
+        part.coalesce(1).write.mode("append").parquet(landing)  # the last run archives a row again
+        backup_stream.run_backup_stream(spark, landing, files.schema, out, f"{tmp_path}/{checkpoint}")
+    for moment in (0, 1, 4, 5, 6, 10):
+        expected = {}
+        for file_id, instance, path, content, changed, arrived in rows:
+            if arrived <= moment:
+                expected[instance, path] = max(expected.get((instance, path), (-1,)), (changed, file_id, content))
+        found = backup_stream.restore_files(spark, out, day(moment)).collect()
+        assert {(r.instance_id, r.path): (r.modified_at, r.file_id, bytes(r.content)) for r in found} == {k: (day(v[0]), *v[1:]) for k, v in expected.items()}
+        assert len(found) == len(expected)
+    records = spark.read.parquet(f"{out}/records")
+    altered = records.withColumn("sha256", F.when(F.col("file_id") == 4, F.lit("0" * 64)).otherwise(F.col("sha256")))
+    altered.write.partitionBy("batch_id").parquet(f"{tmp_path}/altered/records")
+    spark.read.parquet(f"{out}/archives").write.partitionBy("batch_id").parquet(f"{tmp_path}/altered/archives")
+    assert backup_stream.restore_files(spark, f"{tmp_path}/altered", day(2)).count() == 2
+    with pytest.raises(Exception, match="missing or damaged: 4/.h/_x"):
+        backup_stream.restore_files(spark, f"{tmp_path}/altered", day(4)).collect()
