@@ -23,7 +23,7 @@ from fleetkeep.operators import settings as st
 from fleetkeep.plans import backup as bkp
 from fleetkeep.plans import fleet
 from fleetkeep.plans import migrate as mig
-from fleetkeep.plans import refresh
+from fleetkeep.plans import packages, refresh
 from fleetkeep.plans import upgrades as up
 from fleetkeep.session import fresh_folder
 from fleetkeep.sources import archives as arc
@@ -202,6 +202,11 @@ def select_files_by_rules(spark, root):
     return fs.select_by_rules(_t(spark, root, "file_store"), _t(spark, root, "package_rules"))
 
 
+def build_module_packages(spark, root, out=None):
+    """Zip packages of all modules in the source trees, written below ``out``."""
+    return packages.build_module_packages(_t(spark, root, "module_sources"), out or fresh_folder(spark, "packages"))
+
+
 def encode_archive_text(spark, root):
     return _t(spark, root, "file_store").select("file_id", wrap_base64("content").alias("text"))
 

@@ -199,7 +199,7 @@ def module_package_names(modules: DataFrame) -> DataFrame:
                                             F.col("version"), F.lit(".zip"))))
 
 
-def parse_rules(rules: DataFrame) -> DataFrame:
+def parse_rules(rules: DataFrame, scope=()) -> DataFrame:
     """Usable packaging rules with their action and the regex of the paths they match.
 
     Comments, empty lines and ``version-`` lines are dropped.  ``!glob``
@@ -213,11 +213,11 @@ def parse_rules(rules: DataFrame) -> DataFrame:
     quoted = F.regexp_replace(pattern, r"([\\^$.|?+()\[\]{}*])", r"\\$1")
     as_glob = F.regexp_replace(quoted, r"\\\*", "[^/]*")
     regex = F.concat(F.lit("(?s)^"), F.when(exclude, as_glob).otherwise(quoted), F.lit(r"(/.*)?\z"))
-    return usable.select("package", "line_no", (~exclude).alias("include"), regex.alias("regex"),
+    return usable.select(*scope, "package", "line_no", (~exclude).alias("include"), regex.alias("regex"),
                          pattern.alias("pattern"))
 
 
-def _match_by_prefix(paths: DataFrame, parsed: DataFrame) -> DataFrame:
+def match_by_prefix(paths: DataFrame, parsed: DataFrame, key=tuple(KEY), scope=()) -> DataFrame:
     """Every path with the rules that match it.
 
     A rule matches a path when it matches the path or one of its ancestor
@@ -227,24 +227,25 @@ def _match_by_prefix(paths: DataFrame, parsed: DataFrame) -> DataFrame:
     twice), keyed by (depth, first component) and by (depth, ""), and joined to
     the rules on the same keys: includes on the whole prefix, globs on their
     depth and literal first component ("" when it holds a wildcard).  The
-    regex check then confirms each candidate pair.
+    regex check then confirms each candidate pair.  ``key`` names the columns that identify
+    a path, and ``scope`` those of them that a rule must share with it.
     """
     parts = F.split("path", "/", -1)
-    levels = paths.select(*KEY, F.posexplode(parts).alias("_i", "_c")).select(
-        *KEY, (F.col("_i") + 1).alias("depth"),
+    levels = paths.select(*key, F.posexplode(parts).alias("_i", "_c")).select(
+        *key, (F.col("_i") + 1).alias("depth"),
         F.array_join(F.slice(parts, 1, F.col("_i") + 1), "/").alias("prefix"),
         parts[0].alias("head"))
-    includes = parsed.where("include").select("package", "line_no", "include", "regex",
+    includes = parsed.where("include").select(*scope, "package", "line_no", "include", "regex",
                                               F.col("pattern").alias("prefix"))
-    by_literal = levels.join(includes, "prefix")
+    by_literal = levels.join(includes, [*scope, "prefix"])
     gparts = F.split("pattern", "/", -1)
     globs = parsed.where(~F.col("include")).select(
-        "package", "line_no", "include", "regex", F.size(gparts).alias("depth"),
+        *scope, "package", "line_no", "include", "regex", F.size(gparts).alias("depth"),
         F.when(gparts[0].contains("*"), F.lit("")).otherwise(gparts[0]).alias("head"))
-    level_keys = levels.select(*KEY, "depth", "head").unionByName(
-        levels.select(*KEY, "depth", F.lit("").alias("head")))
-    by_glob = level_keys.join(globs, ["depth", "head"]).where(F.expr("regexp_like(path, regex)"))
-    cols = [*KEY, "package", "line_no", "include"]
+    level_keys = levels.select(*key, "depth", "head").unionByName(
+        levels.select(*key, "depth", F.lit("").alias("head")))
+    by_glob = level_keys.join(globs, [*scope, "depth", "head"]).where(F.expr("regexp_like(path, regex)"))
+    cols = [*key, "package", "line_no", "include"]
     return by_literal.select(*cols).unionByName(by_glob.select(*cols))
 
 
@@ -254,7 +255,7 @@ def select_by_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     Rules and paths meet through an equi-join on path prefixes, and the last matching
     rule is kept per (package, instance_id, path).
     """
-    matched = _match_by_prefix(files.select(*KEY).distinct(), parse_rules(rules))
+    matched = match_by_prefix(files.select(*KEY).distinct(), parse_rules(rules))
     decided = (matched.groupBy("package", *KEY)
                .agg(F.max(F.struct("line_no", "include")).alias("last"))
                .where(F.col("last.include")))
