@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetkeep.functions.digests import content_sha256
 from fleetkeep.functions.versions import split_version
+from fleetkeep.session import shared_root
 
 KEY = ["instance_id", "path"]
 
@@ -143,8 +144,12 @@ def group_digests(digested: DataFrame) -> DataFrame:
 
 
 def checksum_manifest(files: DataFrame) -> DataFrame:
-    """Digest of every current file, and one digest per instance over all of them."""
-    digested = current_file_digests(files).select(*KEY, "sha256", F.col("length").alias("bytes"))
+    """Digest of every current file, and one digest per instance over all of them.
+
+    The digests are stored in the checkpoint folder first, so contents are read and hashed once.
+    """
+    shared_root(files.sparkSession)
+    digested = current_file_digests(files).select(*KEY, "sha256", F.col("length").alias("bytes")).checkpoint()
     return digested.join(group_digests(digested), "instance_id").select(
         *KEY, "sha256", "bytes", "group_digest")
 

@@ -16,6 +16,7 @@ from fleetkeep.functions.flags import yes_flag
 from fleetkeep.functions.versions import leading_major, minor_target, newer_full, newer_major
 from fleetkeep.operators.env import resolved_value
 
+MAX_MAJORS = 1000
 ACTIONS = ("skip", "restore", "initialize", "migrate", "none")
 
 
@@ -77,13 +78,14 @@ def upgrade_path(plan: DataFrame) -> DataFrame:
     From the installed version each step moves to the next major's ``N.0.0``;
     the last step lands on the target.  A migration within one major is a
     single step.  Steps come from a bounded ``sequence`` over the majors, so
-    no iteration or self-join is needed.
+    no iteration or self-join is needed.  A target more than ``MAX_MAJORS`` ahead is a
+    mistyped version, for which there is no chain but a single step.
     """
     base = (plan.where(F.col("action") == "migrate")
             .select("instance_id", "installed_version", "target_version",
                     leading_major("installed_version").alias("m0"),
                     leading_major("target_version").alias("mt")))
-    steps = F.when(F.col("mt") > F.col("m0"), F.sequence(F.col("m0") + 1, F.col("mt"))).otherwise(
+    steps = F.when((F.col("mt") > F.col("m0")) & (F.col("mt") - F.col("m0") <= MAX_MAJORS), F.sequence(F.col("m0") + 1, F.col("mt"))).otherwise(
         F.array(F.col("mt")))
     exploded = base.select("instance_id", "installed_version", "target_version", "mt",
                            F.posexplode(steps).alias("pos", "major"))

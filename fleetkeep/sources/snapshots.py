@@ -11,6 +11,8 @@ existing snapshot is never overwritten.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,10 @@ def snapshot_name(database: str, version: str, day: str) -> str:
 
 def schema_ddl(schema: T.StructType) -> str:
     """Column list as DDL text, e.g. ``id int, name string``; nullability is not part of it."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    def quoted(name: str) -> str:
+        return name if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) else "`" + name.replace("`", "``") + "`"
+
+    return ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def _manifest_done(spark: SparkSession, path: str) -> bool:
@@ -111,10 +116,19 @@ def verify_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def query_snapshot(spark: SparkSession, path: str, sql: str) -> DataFrame:
-    """Run Spark SQL over a snapshot's tables, each visible under its own name."""
-    for table, df in read_snapshot(spark, path).items():
-        df.createOrReplaceTempView(table)
-    return spark.sql(sql)
+    """Run Spark SQL over a snapshot's tables, each visible under its own name to this query only."""
+    tables = read_snapshot(spark, path)
+    names = {name.lower() for name in tables}
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name.lower() in names}
+    try:
+        for table, df in tables.items():
+            df.createOrReplaceTempView(table)
+        return spark.sql(sql)
+    finally:
+        for table in tables:
+            spark.catalog.dropTempView(table)
+        for table, df in own.items():
+            df.createOrReplaceTempView(table)
 
 
 def snapshot_diff(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetkeep.plans import migrate as mig
+from fleetkeep.plans.upgrades import upgrade_path
 from fleetkeep.sources import snapshots as snaps
 
 
@@ -94,3 +95,22 @@ def test_lazy_failure_is_caught(spark):
     after, log = mig.migrate_tables(tables, [lazy_bad], versions)
     assert [r.status for r in log.collect()] == ["failed"]
     assert _same(after["const_entries"], tables["const_entries"])
+
+
+def test_snapshots_keep_odd_column_names_and_the_session_views(spark, tmp_path):
+    table = spark.createDataFrame([(1, 2)], "`a b` int, `c``d` int")
+    snaps.snapshot_tables({"Odd": table}, str(tmp_path), "erp", "1", "d")
+    assert snaps.read_snapshot(spark, f"{tmp_path}/erp_1_d")["Odd"].collect() == table.collect()
+    spark.range(7).createOrReplaceTempView("odd")
+    assert snaps.query_snapshot(spark, f"{tmp_path}/erp_1_d", "SELECT sum(`a b`) AS n FROM odd").first().n == 1
+    assert spark.table("odd").count() == 7
+    spark.catalog.dropTempView("odd")
+    snaps.query_snapshot(spark, f"{tmp_path}/erp_1_d", "SELECT * FROM odd")
+    assert not spark.catalog.tableExists("odd")
+
+
+def test_a_mistyped_version_has_no_chain_of_upgrades(spark):
+    plan = spark.createDataFrame([(1, "migrate", "9.0.0", "2000000000.0.0"), (2, "migrate", "9.1.0", "11.2.0")],
+                                 "instance_id long, action string, installed_version string, target_version string")
+    steps = {tuple(r) for r in upgrade_path(plan).collect()}
+    assert steps == {(1, 1, "9.0.0", "2000000000.0.0"), (2, 1, "9.1.0", "10.0.0"), (2, 2, "10.0.0", "11.2.0")}
