@@ -33,7 +33,7 @@ MAX_COMMON = 100_000
 SEARCH_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 19
 #: Distinct pieces a task remembers, to send each of them on once.
-REMEMBERED = 50_000
+REMEMBERED = 200_000
 #: A piece goes on for long only where a text repeats itself; it is split after this many strings.
 PIECE_STRINGS = 256
 #: Grams keep 48 of 64 bits, to shuffle less; two that fall together are only compared in vain.
@@ -189,6 +189,23 @@ def _repeats_in(pieces: list[bytes], places: np.ndarray, n: int) -> list[list[tu
     return out
 
 
+def _with_repeats(pieces: list[bytes], n: int) -> np.ndarray:
+    """Which pieces hold a string of ``n`` bytes, judged by its hash, that stands in any of them again.
+
+    Many pieces share no more than their gram; they need no suffix array.
+    """
+    if not pieces:
+        return np.zeros(0, np.int64)
+    sizes = np.array([len(piece) for piece in pieces])
+    counts = sizes - n + 1
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    place = np.arange(len(owner)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    codes = _grams(np.frombuffer(b"".join(pieces), np.uint8), n)[place]
+    order = np.argsort(codes)
+    same = np.flatnonzero(codes[order[1:]] == codes[order[:-1]])
+    return np.unique(owner[order[np.concatenate((same, same + 1))]])
+
+
 def _search(grams: list[int], pieces: list[bytes], places: list[int], n: int) -> list[list[tuple[int, int]]]:
     """``_repeats_in`` for pieces sorted by gram."""
     spans = [[] for _ in pieces]
@@ -200,6 +217,7 @@ def _search(grams: list[int], pieces: list[bytes], places: list[int], n: int) ->
     # A suffix array takes more passes for longer pieces, which are few.
     for chosen in (several & (longest <= 128), several & (longest > 128)):
         at = np.flatnonzero(chosen)
+        at = at[_with_repeats([pieces[i] for i in at.tolist()], n)]
         for row, found in zip(at.tolist(), _repeats_in([pieces[i] for i in at.tolist()], np.array(places)[at], n)):
             spans[row] = found
     return spans
