@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetkeep.llm.suffix_repeats import maximal_repeats
-from fleetkeep.llm.words import mix64
 from fleetkeep.sources.tables import read_table
 
 STRING_BYTES = 50
@@ -38,6 +37,8 @@ REMEMBERED = 200_000
 PIECE_STRINGS = 256
 #: Grams keep 48 of 64 bits, to shuffle less; two that fall together are only compared in vain.
 SPARE_BITS = np.uint64(16)
+#: A large odd number and half the bits of a hash, to scramble hashes with.
+FACTOR, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 LAST = (1 << 63) - 1
 
 
@@ -60,7 +61,9 @@ def _grams(data: np.ndarray, size: int) -> np.ndarray:
     count = len(data) - size + 1
     codes = np.zeros(count, np.uint64)
     for at in (*range(0, size - 8, 8), size - 8):
-        codes = mix64(codes ^ groups[at:at + count])
+        codes ^= groups[at:at + count]
+        codes *= FACTOR
+        codes ^= codes >> HALF
     return codes
 
 
